@@ -31,9 +31,22 @@ def total(c: str | Column, places: int = 2) -> Column:
     return to_double(F.sum(_col(c)), places)
 
 
+# Operand types for exact division. Spark sizes a decimal quotient from its
+# operands' precision; unbounded operands (sums are decimal(38, s)) leave only
+# 6 fractional digits, and rounding those again to 2 or 4 places can round
+# twice. These bounds (up to 1e20 and 1e18) keep at least 16 digits.
+_NUMERATOR = "decimal(24,4)"
+_DENOMINATOR = "decimal(20,2)"
+
+
+def exact_quotient(numerator: Column, denominator: Column) -> Column:
+    """Decimal quotient with at least 16 fractional digits; NULL for a zero denominator."""
+    return F.try_divide(numerator.cast(_NUMERATOR), denominator.cast(_DENOMINATOR))
+
+
 def ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """``numerator / denominator`` rounded once; NULL for a zero or NULL denominator."""
-    return to_double(F.try_divide(numerator, denominator), places)
+    return to_double(exact_quotient(numerator, denominator), places)
 
 
 def mean(c: str | Column, places: int = 2) -> Column:
