@@ -9,6 +9,9 @@ executor is retried without leaving partial output behind.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -21,12 +24,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def write_counted(df: DataFrame, path: str, name: str) -> int:
-    """Write ``df`` and return the number of rows written, counted by the write itself.
+def observed_count(df: DataFrame, write: Callable[[DataFrame], None], name: str = "") -> int:
+    """Run ``write`` on ``df`` and return how many rows it wrote, counted by the write itself.
 
     The count comes from an :class:`Observation` attached to the written plan,
     so it needs no second pass over the data and cannot see other input.
     """
-    observation = Observation(f"rows_{name}")
-    write_table(df.observe(observation, F.count(F.lit(1)).alias("rows")), path)
+    observation = Observation(f"rows_{name}_{uuid.uuid4().hex}")
+    write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
     return int(observation.get["rows"])
+
+
+def write_counted(df: DataFrame, path: str, name: str = "") -> int:
+    """Write ``df`` as Parquet at ``path`` and return the number of rows written."""
+    return observed_count(df, lambda counted: write_table(counted, path), name)
