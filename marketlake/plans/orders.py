@@ -12,13 +12,13 @@ streaming state update alike.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.measures import percent
 from marketlake.functions.parse import parse_timestamp
 from marketlake.operators.dedup import keep_first
+from marketlake.operators.upsert import merge_keep_first, read_table
 from marketlake.sources.raw import RAW_COLUMNS, read_raw
 
 ORDER_COLUMNS = RAW_COLUMNS["order_headers"]
@@ -44,7 +44,7 @@ def lifecycle_filled(df_cols=LIFECYCLE_COLUMNS) -> Column:
 def current_order_rows(order_rows: DataFrame) -> DataFrame:
     """One current row per non-NULL order_id, values as received."""
     rows = order_rows.select(*ORDER_COLUMNS).where(F.col("order_id").isNotNull())
-    return keep_first(rows, ["order_id"], [(lifecycle_filled(), True), (status_rank(F.col("order_status")), True)])
+    return keep_first(rows, ["order_id"], current_row_order())
 
 
 def order_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,44 +58,26 @@ def order_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
 MERGE_BUCKETS = 64
 
 
-def merge_order_batch(spark: SparkSession, target_path: str, batch: DataFrame, buckets: int = MERGE_BUCKETS) -> None:
-    """Upsert ``batch`` into the order table at ``target_path``.
+def current_row_order() -> list:
+    """The order that picks an order's current row (see :func:`current_order_rows`)."""
+    return [(lifecycle_filled(), True), (status_rank(F.col("order_status")), True)]
 
-    The table is partitioned into hash buckets of order_id. Only buckets the
-    batch touches are read, merged with the batch under the current-row rule
-    and rewritten (dynamic partition overwrite), so the cost follows the batch,
-    not the table. The merged rows are checkpointed to the shared folder before
-    the write, which cuts the lineage back to the files being replaced.
-    Re-merging a batch gives the same table.
+
+def merge_order_batch(spark: SparkSession, target_path: str, batch: DataFrame, buckets: int = MERGE_BUCKETS) -> DataFrame:
+    """Upsert a batch of order rows into the current-order table at ``target_path``.
+
+    Unseen orders are inserted and a stored row is replaced when the incoming
+    row is more advanced. Only the hash buckets the batch touches are read and
+    rewritten, so the cost follows the batch, not the table; merging a batch
+    twice changes nothing. Returns the rewritten buckets' rows.
     """
-    from marketlake.runtime import shared_root
-
-    shared_root(spark)
-    bucket = (F.abs(F.xxhash64("order_id")) % buckets).cast("int").alias("bucket")
-    incoming = batch.select(*ORDER_COLUMNS).where(F.col("order_id").isNotNull()).withColumn("bucket", bucket)
-    try:
-        existing = spark.read.parquet(target_path)
-    except AnalysisException:
-        existing = None  # first batch: the table does not exist yet
-    if existing is not None:
-        touched = incoming.select("bucket").distinct()
-        stored = existing.join(F.broadcast(touched), "bucket", "left_semi")  # at most `buckets` rows
-        incoming = incoming.unionByName(stored.select(*ORDER_COLUMNS, "bucket"))
-    merged = keep_first(incoming, ["order_id"], [
-        (lifecycle_filled(), True),
-        (status_rank(F.col("order_status")), True),
-    ]).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target_path)
-    )
+    rows = batch.select(*ORDER_COLUMNS).where(F.col("order_id").isNotNull())
+    return merge_keep_first(spark, target_path, rows, ["order_id"], current_row_order(), buckets)
 
 
 def read_order_table(spark: SparkSession, target_path: str) -> DataFrame:
     """The merged order table without its bucket column."""
-    return spark.read.parquet(target_path).select(*ORDER_COLUMNS)
+    return read_table(spark, target_path, ORDER_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -139,3 +121,16 @@ def seller_shipping_sla(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_seller_shipping_sla(
         read_raw(spark, source_dir, "order_items"), current_order_rows(read_raw(spark, source_dir, "order_headers"))
     )
+
+
+def build_seller_weekly_late_rate(current_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Delivered and late items per seller and delivery week (Monday), from current order rows."""
+    from marketlake.plans.silver import build_fact_sales
+
+    facts = build_fact_sales(current_orders, order_items).where(
+        F.col("seller_id").isNotNull() & F.col("actual_delivery").isNotNull()
+    )
+    agg = facts.groupBy("seller_id", F.to_date(F.date_trunc("week", "actual_delivery")).alias("week")).agg(
+        F.count(F.lit(1)).alias("delivered"), F.count_if("is_delayed").alias("late")
+    )
+    return agg.withColumn("late_rate", percent(F.col("late"), F.col("delivered")))
