@@ -22,6 +22,7 @@ from marketlake.plans.gold import delivery_days, plan_silver
 from marketlake.sources.raw import read_raw
 
 COORDINATE_TYPE = "decimal(24,14)"
+DISTANCE_TYPE = "decimal(30,9)"
 
 
 def _exact_coordinate(raw: Column, parsed: Column) -> Column:
@@ -112,18 +113,22 @@ def build_shipping_distance_by_lane(
     """Mean seller-to-customer distance and freight per km for each state lane."""
     rows = sales_with_distance(fact_sales, customers, sellers, geolocation)
     with_freight = F.col("freight_value").isNotNull()
+    # Distances are summed as exact decimals so totals do not depend on row order.
+    km = F.col("distance_km").cast(DISTANCE_TYPE)
     agg = rows.groupBy("origin_state", "destination_state").agg(
         F.count(F.lit(1)).alias("items"),
-        F.avg("distance_km").alias("avg_distance_km"),
-        F.sum(F.when(with_freight, F.col("freight_value").cast("double"))).alias("_freight"),
-        F.sum(F.when(with_freight, F.col("distance_km"))).alias("_km"),
+        F.sum(km).alias("_km"),
+        F.sum(F.when(with_freight, F.col("freight_value"))).alias("_freight"),
+        F.sum(F.when(with_freight, km)).alias("_km_freight"),
     )
     return agg.select(
         "origin_state",
         "destination_state",
         "items",
-        "avg_distance_km",
-        F.when(F.col("_km") != 0, F.col("_freight") / F.col("_km")).alias("freight_per_km"),
+        (F.col("_km").cast("double") / F.col("items")).alias("avg_distance_km"),
+        F.when(
+            F.col("_km_freight") != 0, F.col("_freight").cast("double") / F.col("_km_freight").cast("double")
+        ).alias("freight_per_km"),
     )
 
 

@@ -93,10 +93,12 @@ d AS (
 SHIPPING_DISTANCE_BY_LANE_SQL = with_silver(
     _DISTANCE_ROWS
     + """
-SELECT origin_state, destination_state, count(*) AS items, avg(km) AS avg_distance_km,
-       CASE WHEN sum(km) FILTER (WHERE freight_value IS NOT NULL) <> 0
-            THEN sum(CAST(freight_value AS DOUBLE)) FILTER (WHERE freight_value IS NOT NULL)
-                 / sum(km) FILTER (WHERE freight_value IS NOT NULL) END AS freight_per_km
+SELECT origin_state, destination_state, count(*) AS items,
+       CAST(sum(CAST(km AS DECIMAL(30,9))) AS DOUBLE) / count(*) AS avg_distance_km,
+       CASE WHEN sum(CAST(km AS DECIMAL(30,9))) FILTER (WHERE freight_value IS NOT NULL) <> 0
+            THEN CAST(sum(freight_value) FILTER (WHERE freight_value IS NOT NULL) AS DOUBLE)
+                 / CAST(sum(CAST(km AS DECIMAL(30,9))) FILTER (WHERE freight_value IS NOT NULL) AS DOUBLE) END
+         AS freight_per_km
 FROM d GROUP BY origin_state, destination_state
 """,
     "fact_sales",
