@@ -50,7 +50,8 @@ def keep_first(
         order = others
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     # Remaining columns break ties, ascending with NULLs last.
-    tie_breakers = [F.col(c) for c in others]
+    named = {o for o in order if isinstance(o, str)}
+    tie_breakers = [F.col(c) for c in others if c not in named]
     best = order_struct(order_cols + tie_breakers, carry=others)
     picked = df.groupBy(*keys).agg(F.min(best).alias("_best"))
     return picked.select(*[F.col(k) if k in keys else F.col(f"_best._c_{k}").alias(k) for k in df.columns])

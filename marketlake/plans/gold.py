@@ -112,15 +112,20 @@ def _with_review_weight(sales: DataFrame, fact_reviews: DataFrame) -> DataFrame:
 
 
 def build_product_performance(fact_sales: DataFrame, dim_products: DataFrame, fact_reviews: DataFrame) -> DataFrame:
-    """Units, sales, mean price and truncated mean review score per English category."""
-    sales = fact_sales.select("order_id", "product_id", "price").join(
+    """Units, sales, mean price and truncated mean review score per English category.
+
+    Reviews are attached first: the sales fact comes out of the header-item
+    join already partitioned by order_id, so the review join reuses that
+    partitioning and only the product join moves the sales rows.
+    """
+    weighted = _with_review_weight(fact_sales.select("order_id", "product_id", "price"), fact_reviews)
+    sales = weighted.join(
         dim_products.select("product_id", "category_name").where(F.col("category_name").isNotNull()),
         "product_id",
         "inner",
     )
-    weighted = _with_review_weight(sales, fact_reviews)
     w = F.col("_w")
-    agg = weighted.groupBy("category_name").agg(
+    agg = sales.groupBy("category_name").agg(
         F.sum(w).alias("units_sold"),
         F.sum(F.col("price") * w).alias("_sales"),
         F.sum("_score_sum").alias("_ss"),
@@ -196,8 +201,11 @@ def build_seller_performance(fact_sales: DataFrame, dim_sellers: DataFrame, fact
     """Seller scorecard with the original review fan-out and truncated means."""
     sales = fact_sales.select(
         "order_id", "seller_id", "price", "freight_value", delivery_days().alias("_days"), "is_delayed"
-    ).join(dim_sellers.select("seller_id", "seller_state"), "seller_id", "inner")
-    weighted = _with_review_weight(sales, fact_reviews)
+    )
+    # Reviews first, on the order_id partitioning the sales fact already has.
+    weighted = _with_review_weight(sales, fact_reviews).join(
+        dim_sellers.select("seller_id", "seller_state"), "seller_id", "inner"
+    )
     w = F.col("_w")
 
     def wsum(c: Column) -> Column:
