@@ -427,3 +427,92 @@ def price_outliers_by_category(spark: SparkSession, source_dir: str) -> DataFram
     """Item rows priced far from their category mean."""
     s = plan_silver(spark, source_dir)
     return build_price_outliers_by_category(s.fact_sales, s.dim_products)
+
+
+# ---------------------------------------------------------------------------
+# Delivery promise, seller service trend and payment mix over time
+
+# Lateness bands of delivered items, by days after the promised date: (label, upper bound inclusive).
+LATENESS_BANDS = (("early", -1), ("on_time", 0), ("1-3", 3), ("4-7", 7))
+LATEST_BAND = "8+"
+
+
+def lateness_band(days: Column) -> Column:
+    band = None
+    for label, upper in LATENESS_BANDS:
+        band = F.when(days <= upper, label) if band is None else band.when(days <= upper, label)
+    return band.otherwise(LATEST_BAND)
+
+
+def build_delivery_promise_accuracy(fact_sales: DataFrame) -> DataFrame:
+    """Delivered items per purchase month and lateness band, with the band's share of the month."""
+    delivered = fact_sales.where(F.col("order_date").isNotNull() & F.col("delivery_variance_days").isNotNull())
+    counts = delivered.groupBy(
+        month_of("order_date").alias("purchase_month"),
+        lateness_band(F.col("delivery_variance_days")).alias("lateness_band"),
+    ).agg(F.count(F.lit(1)).alias("items"))
+    month_items = F.sum("items").over(Window.partitionBy("purchase_month"))
+    return counts.withColumn("share_pct", percent(F.col("items"), month_items))
+
+
+def build_seller_review_trend(fact_sales: DataFrame, fact_reviews: DataFrame) -> DataFrame:
+    """Per seller and purchase month: items, late share, reviewed orders and mean score.
+
+    Each order counts its latest review once, so orders with several reviews
+    do not weigh more.
+    """
+    from marketlake.plans.gold import latest_review_per_order
+
+    sales = fact_sales.where(F.col("seller_id").isNotNull() & F.col("order_date").isNotNull()).select(
+        "order_id", "seller_id", month_of("order_date").alias("month"), "is_delayed"
+    )
+    review = latest_review_per_order(fact_reviews).select("order_id", "review_score")
+    joined = sales.join(review, "order_id", "left")
+    from marketlake.functions.measures import fractional_mean
+
+    return joined.groupBy("seller_id", "month").agg(
+        F.count(F.lit(1)).alias("items"),
+        percent(F.count_if("is_delayed"), F.count(F.lit(1))).alias("late_rate"),
+        F.count_distinct(F.when(F.col("review_score").isNotNull(), F.col("order_id"))).alias("reviewed_orders"),
+        fractional_mean("review_score").alias("avg_review_score"),
+    )
+
+
+def build_payment_method_shift(fact_payments: DataFrame, current_orders: DataFrame) -> DataFrame:
+    """Orders and value per payment type and purchase month, with the type's share of the month's value."""
+    from marketlake.functions.parse import parse_timestamp
+
+    months = current_orders.select(
+        "order_id", month_of(parse_timestamp("order_purchase_timestamp")).alias("purchase_month")
+    ).where(F.col("purchase_month").isNotNull())
+    paid = fact_payments.join(months, "order_id", "inner")
+    per_type = paid.groupBy("purchase_month", "payment_type").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("payment_value").alias("_value")
+    )
+    month_value = F.sum("_value").over(Window.partitionBy("purchase_month"))
+    return per_type.select(
+        "purchase_month",
+        "payment_type",
+        "orders",
+        to_double(F.col("_value")).alias("value"),
+        ratio(F.col("_value") * 100, month_value).alias("share_pct"),
+    )
+
+
+def delivery_promise_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How early or late deliveries land against the promised date, per purchase month."""
+    return build_delivery_promise_accuracy(plan_silver(spark, source_dir).fact_sales)
+
+
+def seller_review_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly service trend per seller: lateness and review score."""
+    s = plan_silver(spark, source_dir)
+    return build_seller_review_trend(s.fact_sales, s.fact_reviews)
+
+
+def payment_method_shift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment type mix per purchase month."""
+    from marketlake.plans.orders import current_order_rows
+
+    s = plan_silver(spark, source_dir)
+    return build_payment_method_shift(s.fact_payments, current_order_rows(s.raw("order_headers")))

@@ -234,3 +234,64 @@ ANALYTICS_SQL = {
     "freight_ratio_by_category": FREIGHT_RATIO_SQL,
     "price_outliers_by_category": PRICE_OUTLIERS_SQL,
 }
+
+DELIVERY_PROMISE_ACCURACY_SQL = with_silver(
+    f"""
+SELECT purchase_month, lateness_band, items,
+       {rate('items', 'sum(items) OVER (PARTITION BY purchase_month)')} AS share_pct
+FROM (SELECT strftime(order_date, '%Y-%m') AS purchase_month,
+             CASE WHEN delivery_variance_days <= -1 THEN 'early' WHEN delivery_variance_days <= 0 THEN 'on_time'
+                  WHEN delivery_variance_days <= 3 THEN '1-3' WHEN delivery_variance_days <= 7 THEN '4-7'
+                  ELSE '8+' END AS lateness_band,
+             count(*) AS items
+      FROM fact_sales WHERE order_date IS NOT NULL AND delivery_variance_days IS NOT NULL GROUP BY 1, 2)
+""",
+    "fact_sales",
+)
+
+SELLER_REVIEW_TREND_SQL = with_silver(
+    f"""
+, latest AS (
+  SELECT order_id, review_score FROM fact_reviews
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY review_date DESC NULLS LAST, review_id) = 1)
+SELECT f.seller_id, strftime(f.order_date, '%Y-%m') AS month, count(*) AS items,
+       {rate('count(*) FILTER (WHERE f.is_delayed)', 'count(*)')} AS late_rate,
+       count(DISTINCT CASE WHEN l.review_score IS NOT NULL THEN f.order_id END) AS reviewed_orders,
+       {half_up('sum(l.review_score) * 100', 'count(l.review_score)')} AS avg_review_score
+FROM fact_sales f LEFT JOIN latest l ON f.order_id = l.order_id
+WHERE f.seller_id IS NOT NULL AND f.order_date IS NOT NULL
+GROUP BY 1, 2
+""",
+    "fact_sales",
+    "fact_reviews",
+)
+
+
+def _payment_shift_sql() -> str:
+    from marketlake.plans.orders_geo_sql import ORDER_LATEST_STATE_SQL
+
+    return with_silver(
+        f"""
+, months AS (
+  SELECT order_id, strftime(TRY_CAST(order_purchase_timestamp AS TIMESTAMP), '%Y-%m') AS purchase_month
+  FROM ({ORDER_LATEST_STATE_SQL}) WHERE TRY_CAST(order_purchase_timestamp AS TIMESTAMP) IS NOT NULL),
+per_type AS (
+  SELECT m.purchase_month, p.payment_type, count(DISTINCT p.order_id) AS orders, sum(p.payment_value) AS value
+  FROM fact_payments p JOIN months m ON p.order_id = m.order_id GROUP BY 1, 2)
+SELECT purchase_month, payment_type, orders, CAST(value AS DOUBLE) AS value,
+       {half_up('value * 1000000', 'CAST(sum(value) OVER (PARTITION BY purchase_month) * 100 AS HUGEINT)')} AS share_pct
+FROM per_type
+""",
+        "fact_payments",
+    )
+
+
+PAYMENT_METHOD_SHIFT_SQL = _payment_shift_sql()
+
+ANALYTICS_SQL.update(
+    {
+        "delivery_promise_accuracy": DELIVERY_PROMISE_ACCURACY_SQL,
+        "seller_review_trend": SELLER_REVIEW_TREND_SQL,
+        "payment_method_shift": PAYMENT_METHOD_SHIFT_SQL,
+    }
+)

@@ -176,7 +176,7 @@ def review_text_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="review_comment_message", outputCol="_words", pattern=WORD_SEPARATOR, toLowercase=True),
-            HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 18),
+            HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 16),
             IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
             LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
         ]
