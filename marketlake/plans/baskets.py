@@ -19,12 +19,11 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators.pairs import BLOCK_ITEMS, MAX_BLOCKS, pairs_within_groups
 from marketlake.operators.ranking import attach_scalars
 from marketlake.plans.gold import plan_silver
 
 MIN_PAIR_ORDERS = 3
-BLOCK_ITEMS = 256  # products per block before an order is split
-MAX_BLOCKS = 64
 
 
 def order_pairs(baskets: DataFrame, block_items: int = BLOCK_ITEMS, max_blocks: int = MAX_BLOCKS) -> DataFrame:
@@ -33,33 +32,8 @@ def order_pairs(baskets: DataFrame, block_items: int = BLOCK_ITEMS, max_blocks:
     ``baskets`` holds distinct (order_id, product_id) rows. An order with more
     than ``block_items`` products is split into up to ``max_blocks`` blocks.
     """
-    sized = baskets.join(
-        baskets.groupBy("order_id").agg(
-            F.least(F.lit(max_blocks), F.ceil(F.count(F.lit(1)) / block_items)).cast("int").alias("_blocks")
-        ),
-        "order_id",
-    ).withColumn("_block", (F.abs(F.xxhash64("product_id")) % F.col("_blocks")).cast("int"))
-    # Each row is offered to every block pair it belongs to: (min(b, j), max(b, j)) for all blocks j.
-    offered = sized.withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
-        "order_id",
-        "product_id",
-        "_block",
-        F.least("_block", "_j").alias("_lo"),
-        F.greatest("_block", "_j").alias("_hi"),
-    )
-    left = offered.where(F.col("_block") == F.col("_lo")).select(
-        "order_id", "_lo", "_hi", F.col("product_id").alias("_a")
-    )
-    right = offered.where(F.col("_block") == F.col("_hi")).select(
-        "order_id", "_lo", "_hi", F.col("product_id").alias("_b")
-    )
-    joined = left.join(right, ["order_id", "_lo", "_hi"])
-    # Within one block both sides hold the same products: keep each pair once.
-    distinct_sides = (F.col("_lo") < F.col("_hi")) | (F.col("_a") < F.col("_b"))
-    return joined.where(distinct_sides).select(
-        "order_id",
-        F.least("_a", "_b").alias("product_a"),
-        F.greatest("_a", "_b").alias("product_b"),
+    return pairs_within_groups(
+        baskets, ["order_id"], "product_id", "product_a", "product_b", block_items=block_items, max_blocks=max_blocks
     )
 
 

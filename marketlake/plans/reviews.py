@@ -3,22 +3,25 @@
 * keyword counts per score: words come from Spark's regex split, counted with
   one aggregation (occurrences and reviews in the same pass);
 * clusters of orders that share a review: connected components by iterative
-  minimum-label propagation over the review-order edges, checkpointed each
-  round so the lineage stays short;
+  minimum-label propagation with pointer jumping over the review-order edges,
+  run until no label changes and checkpointed each round so the lineage
+  stays short;
 * survey response time: exact means and an exact lower median, found from a
   per-score histogram of durations instead of collecting each score's values;
-* near-duplicate comments: MinHash LSH (Spark ML) proposes candidate pairs of
-  word-3-gram sets, then the exact Jaccard similarity decides.
+* near-duplicate comments: banded MinHash over word-3-gram sets, computed
+  with built-in hash and array functions, proposes candidate pairs; large
+  buckets are paired block by block across tasks, and the exact Jaccard
+  similarity decides.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, MinHashLSH
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.measures import ratio
 from marketlake.functions.parse import parse_int, parse_timestamp
+from marketlake.operators.pairs import pairs_within_groups
 from marketlake.sources.raw import read_raw
 
 # A word is a run of letters or digits; everything else separates words.
@@ -69,17 +72,17 @@ def review_keyword_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Order clusters
 
-MAX_ROUNDS = 100
-
-
-def build_review_order_clusters(order_reviews: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def build_review_order_clusters(order_reviews: DataFrame) -> DataFrame:
     """Orders linked through shared review_ids, grouped into connected components.
 
-    Each order starts with its own id as label; every round a review takes the
-    smallest label of its orders and each order the smallest label of its
-    reviews. Labels only decrease, so the loop ends when a round changes none;
-    the final label is the smallest order_id of the component. Each round is
-    checkpointed to the shared folder.
+    Each order starts with its own id as label. Every round, a review takes
+    the smallest label of its orders and each order the smallest label of its
+    reviews; then each order jumps to the label its label holds (pointer
+    jumping), which halves long chains each round instead of moving one step.
+    Labels are always order ids of the same component and only decrease, so
+    the loop ends, and it ends only when no label changes: then all orders of
+    a component share its smallest order_id. Each round is checkpointed to the
+    shared folder so lineage stays short.
     """
     from marketlake.runtime import shared_root
 
@@ -87,12 +90,16 @@ def build_review_order_clusters(order_reviews: DataFrame, max_rounds: int = MAX_
     edges = order_reviews.select("review_id", "order_id").where(F.col("order_id").isNotNull()).distinct()
     edges = edges.checkpoint(eager=True)
     labels = edges.select("order_id").distinct().withColumn("label", F.col("order_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         review_label = edges.join(labels, "order_id").groupBy("review_id").agg(F.min("label").alias("_rl"))
         proposed = edges.join(review_label, "review_id").groupBy("order_id").agg(F.min("_rl").alias("_new"))
+        stepped = labels.join(proposed, "order_id", "left").select(
+            "order_id", "label", F.least("label", F.coalesce("_new", "label")).alias("_step")
+        )
+        hop = stepped.select(F.col("order_id").alias("_step"), F.col("_step").alias("_hop"))
         updated = (
-            labels.join(proposed, "order_id", "left")
-            .select("order_id", "label", F.least("label", F.coalesce("_new", "label")).alias("_next"))
+            stepped.join(hop, "_step", "left")
+            .select("order_id", "label", F.least("_step", F.coalesce("_hop", "_step")).alias("_next"))
             .checkpoint(eager=True)
         )
         changed = updated.where(F.col("_next") < F.col("label")).limit(1).count()
@@ -158,11 +165,13 @@ def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
 # Near-duplicate comments
 
 SIMILARITY_THRESHOLD = 0.8
-CANDIDATE_THRESHOLD = 0.7
 MIN_WORDS = 5
 SHINGLE_WORDS = 3
-HASH_TABLES = 6
-FEATURES = 1 << 22
+# Banded MinHash: a pair becomes a candidate when all ROWS_PER_BAND min-hashes
+# of some band agree. For Jaccard s that happens with probability
+# 1 - (1 - s**5)**10: 0.98 at s = 0.8, 0.27 at s = 0.5, 0.01 at s = 0.3.
+BANDS = 10
+ROWS_PER_BAND = 5
 
 
 def shingles(word_array: Column, n: int = SHINGLE_WORDS) -> Column:
@@ -184,35 +193,61 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def build_near_duplicate_reviews(order_reviews: DataFrame, seed: int = 17) -> DataFrame:
-    """Pairs of distinct comments whose word-3-gram sets have Jaccard similarity of at least 0.8."""
+def _hash_with(seed: int):
+    return lambda s: F.xxhash64(s, F.lit(seed))
+
+
+def band_keys(shingle_set: Column, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> Column:
+    """Array of (band, key) structs: each key hashes ``rows`` min-hashes of the set.
+
+    Min-hash ``i`` is the smallest 64-bit hash of the set's elements under seed
+    ``i``; two sets share it with probability equal to their Jaccard similarity.
+    """
+    mins = [F.array_min(F.transform(shingle_set, _hash_with(i))) for i in range(bands * rows)]
+    return F.array(
+        *[
+            F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), *mins[b * rows : (b + 1) * rows]).alias("key"))
+            for b in range(bands)
+        ]
+    )
+
+
+def build_near_duplicate_reviews(order_reviews: DataFrame) -> DataFrame:
+    """Pairs of distinct comments whose word-3-gram sets have Jaccard similarity of at least 0.8.
+
+    Banded MinHash proposes candidate pairs (messages sharing a band key);
+    the exact Jaccard similarity of each candidate decides. Every pair in the
+    result is exact; a true pair is missed only if no band of it agrees.
+    """
+    from marketlake.runtime import shared_root
+
+    shared_root(order_reviews.sparkSession)
     messages = (
         order_reviews.select(F.col("review_comment_message").alias("message"))
         .where(F.col("message").isNotNull())
         .distinct()
         .withColumn("_w", words(F.col("message")))
         .where(F.size("_w") >= MIN_WORDS)
-        .withColumn("_sh", shingles(F.col("_w")))
-        .drop("_w")
+        .select("message", shingles(F.col("_w")).alias("_sh"))
+    )
+    # Numbered once and materialised, so the ids stay fixed for both joins below.
+    messages = messages.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    buckets = messages.select("_id", F.explode(band_keys(F.col("_sh"))).alias("_bk")).select(
+        "_id", F.col("_bk.band").alias("_band"), F.col("_bk.key").alias("_key")
+    )
+    # A large bucket is paired block by block over many tasks; pairs found in several bands count once.
+    candidates = pairs_within_groups(buckets, ["_band", "_key"], "_id", "_a", "_b").select("_a", "_b").distinct()
+    side_a = messages.select(F.col("_id").alias("_a"), F.col("message").alias("_ma"), F.col("_sh").alias("_sa"))
+    side_b = messages.select(F.col("_id").alias("_b"), F.col("message").alias("_mb"), F.col("_sh").alias("_sb"))
+    scored = (
+        candidates.join(side_a, "_a")
+        .join(side_b, "_b")
+        .withColumn("similarity", jaccard(F.col("_sa"), F.col("_sb")).cast("double"))
+        .where(F.col("similarity") >= SIMILARITY_THRESHOLD)
+    )
+    return scored.select(
+        F.least("_ma", "_mb").alias("message_a"), F.greatest("_ma", "_mb").alias("message_b"), "similarity"
     )
-    # Materialise the filtered set once: it feeds both sides of the self-join,
-    # and the hashing functions must never see texts the filters dropped.
-    from marketlake.runtime import shared_root
-
-    shared_root(order_reviews.sparkSession)
-    messages = messages.checkpoint(eager=True)
-    featurized = HashingTF(inputCol="_sh", outputCol="_v", numFeatures=FEATURES, binary=True).transform(messages)
-    model = MinHashLSH(inputCol="_v", outputCol="_h", numHashTables=HASH_TABLES, seed=seed).fit(featurized)
-    hashed = model.transform(featurized)
-    pairs = model.approxSimilarityJoin(hashed, hashed, 1.0 - CANDIDATE_THRESHOLD, distCol="_d")
-    candidates = pairs.select(
-        F.col("datasetA.message").alias("message_a"),
-        F.col("datasetB.message").alias("message_b"),
-        F.col("datasetA._sh").alias("_a"),
-        F.col("datasetB._sh").alias("_b"),
-    ).where(F.col("message_a") < F.col("message_b"))
-    scored = candidates.withColumn("similarity", jaccard(F.col("_a"), F.col("_b")).cast("double"))
-    return scored.where(F.col("similarity") >= SIMILARITY_THRESHOLD).select("message_a", "message_b", "similarity")
 
 
 def near_duplicate_reviews(spark: SparkSession, source_dir: str) -> DataFrame:

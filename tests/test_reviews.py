@@ -99,3 +99,29 @@ def test_near_duplicates_recall_and_precision(spark, request, folder):
     assert all(abs(got[p] - expected[p]) < 1e-9 for p in got if p in expected)
     found = sum(1 for p in expected if p in got)
     assert found >= 0.9 * len(expected), (found, len(expected))
+
+
+def test_order_clusters_long_chain(spark):
+    # Made-up chain of 300 orders, each review linking two neighbours, listed in shuffled order.
+    orders = [f"o{i:04d}" for i in range(300)]
+    rows = []
+    for i in range(299):
+        rows += [(f"r{i}", orders[i]), (f"r{i}", orders[i + 1])]
+    rows = rows[1::2] + rows[0::2]
+    df = spark.createDataFrame(rows, "review_id string, order_id string")
+    got = {r.order_id: (r.cluster_id, r.cluster_size) for r in reviews.build_review_order_clusters(df).collect()}
+    assert got == {o: ("o0000", 300) for o in orders}
+
+
+def test_near_duplicates_hot_bucket(spark):
+    # Made-up comments: 400 variants of one long sentence differing in the last word,
+    # so one MinHash bucket holds nearly all of them, plus unrelated short texts.
+    base = " ".join(f"palavra{i}" for i in range(40))
+    messages = [f"{base} fim{k}" for k in range(400)] + ["bom produto chegou no prazo", "ok", None]
+    df = spark.createDataFrame([(m,) for m in messages], "review_comment_message string")
+    expected = _exact_near_duplicates([m for m in messages if m], 0.8)
+    got = {(r.message_a, r.message_b): r.similarity for r in reviews.build_near_duplicate_reviews(df).collect()}
+    assert len(expected) == 400 * 399 // 2
+    assert set(got) <= set(expected)
+    assert all(abs(got[p] - expected[p]) < 1e-9 for p in got)
+    assert len(got) >= 0.9 * len(expected)
