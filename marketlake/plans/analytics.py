@@ -516,3 +516,99 @@ def payment_method_shift(spark: SparkSession, source_dir: str) -> DataFrame:
 
     s = plan_silver(spark, source_dir)
     return build_payment_method_shift(s.fact_payments, current_order_rows(s.raw("order_headers")))
+
+
+# ---------------------------------------------------------------------------
+# Repurchase spacing and category seasonality
+
+# Bands of days between a person's consecutive orders: (label, upper bound inclusive).
+INTERVAL_BANDS = (("0-7", 7), ("8-30", 30), ("31-90", 90), ("91-180", 180), ("181-365", 365))
+LONGEST_INTERVAL = "366+"
+
+
+def interval_band(days: Column) -> Column:
+    band = None
+    for label, upper in INTERVAL_BANDS:
+        band = F.when(days <= upper, label) if band is None else band.when(days <= upper, label)
+    return band.otherwise(LONGEST_INTERVAL)
+
+
+def build_repeat_purchase_interval(fact_sales: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Calendar days between each person's consecutive orders, banded, per state of first purchase.
+
+    An order's time is its earliest purchase timestamp; a person's orders are
+    ordered by time, then order_id. Instead of a window per person (one task
+    would hold every order of a person with a third of all orders), all orders
+    are numbered in one range-partitioned sort by (person, time, order_id) and
+    each is joined to the next number, which is spread evenly over tasks.
+    """
+    sales = person_sales(fact_sales, dim_customers)
+    orders = sales.groupBy("customer_unique_id", "order_id").agg(F.min("order_date").alias("_t"))
+    first = sales.groupBy("customer_unique_id").agg(
+        F.min(F.struct(F.col("order_date").alias("_d"), F.col("customer_state").alias("_s"))).alias("_first")
+    )
+    numbered = global_row_number(
+        orders, [F.col("customer_unique_id").asc(), F.col("_t").asc(), F.col("order_id").asc()], "_r"
+    ).select("customer_unique_id", "_t", "_r")
+    following = numbered.select(
+        F.col("customer_unique_id").alias("_p"), F.col("_t").alias("_next"), (F.col("_r") - 1).alias("_r")
+    )
+    gaps = (
+        numbered.join(following, "_r")
+        .where(F.col("customer_unique_id") == F.col("_p"))
+        .select("customer_unique_id", F.datediff(F.to_date("_next"), F.to_date("_t")).alias("_days"))
+    )
+    banded = gaps.join(first, "customer_unique_id").select(
+        "customer_unique_id",
+        F.col("_first._s").alias("customer_state"),
+        interval_band(F.col("_days")).alias("interval_band"),
+        "_days",
+    )
+    counts = banded.groupBy("customer_state", "interval_band").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.count_distinct("customer_unique_id").alias("persons"),
+        ratio(F.sum("_days"), F.count(F.lit(1))).alias("avg_days"),
+    )
+    state_gaps = F.sum("gaps").over(Window.partitionBy("customer_state"))
+    return counts.withColumn("share_pct", percent(F.col("gaps"), state_gaps))
+
+
+def build_category_seasonality(fact_sales: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Weekly units per category against the category's mean week of the same year.
+
+    Weeks start on Monday and belong to the year of their first day. The mean
+    week of a year is the category's units that year over the weeks of that
+    year in which anything sold, so weeks without a sale of the category count
+    as zero. ``seasonality_pct`` is 100 for an average week.
+    """
+    sales = fact_sales.where(F.col("order_date").isNotNull()).select("product_id", "order_date").join(
+        dim_products.select("product_id", "category_name").where(F.col("category_name").isNotNull()), "product_id"
+    )
+    weekly = sales.groupBy("category_name", F.to_date(F.date_trunc("week", "order_date")).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("units")
+    )
+    weekly = weekly.withColumn("year", F.year("week_start"))
+    # One row per (category, year) and per year: bounded by categories times years.
+    yearly = weekly.groupBy("category_name", "year").agg(F.sum("units").alias("_year_units"))
+    weeks = weekly.select("year", "week_start").distinct().groupBy("year").agg(F.count(F.lit(1)).alias("_weeks"))
+    joined = weekly.join(yearly, ["category_name", "year"]).join(weeks, "year")
+    return joined.select(
+        "category_name",
+        "week_start",
+        "year",
+        "units",
+        ratio(F.col("_year_units"), F.col("_weeks")).alias("avg_weekly_units"),
+        ratio(F.col("units") * F.col("_weeks") * 100, F.col("_year_units")).alias("seasonality_pct"),
+    )
+
+
+def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long persons take to order again, per state of first purchase."""
+    s = plan_silver(spark, source_dir)
+    return build_repeat_purchase_interval(s.fact_sales, s.dim_customers)
+
+
+def category_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly category units as a share of the category's mean week of the year."""
+    s = plan_silver(spark, source_dir)
+    return build_category_seasonality(s.fact_sales, s.dim_products)

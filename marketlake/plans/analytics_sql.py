@@ -295,3 +295,52 @@ ANALYTICS_SQL.update(
         "payment_method_shift": PAYMENT_METHOD_SHIFT_SQL,
     }
 )
+
+REPEAT_PURCHASE_INTERVAL_SQL = with_silver(
+    f"""
+, dated AS (
+  SELECT c.customer_unique_id AS p, c.customer_state, f.order_id, f.order_date
+  FROM fact_sales f JOIN dim_customers c ON f.customer_id = c.customer_id WHERE f.order_date IS NOT NULL),
+person_orders AS (SELECT p, order_id, min(order_date) AS t FROM dated GROUP BY 1, 2),
+first_state AS (SELECT p, arg_min(customer_state, (order_date, customer_state)) AS st FROM dated GROUP BY 1),
+gaps AS (
+  SELECT p, date_diff('day', CAST(t AS DATE), CAST(lead(t) OVER (PARTITION BY p ORDER BY t, order_id) AS DATE)) AS d
+  FROM person_orders),
+banded AS (
+  SELECT g.p, s.st, g.d,
+         CASE WHEN g.d <= 7 THEN '0-7' WHEN g.d <= 30 THEN '8-30' WHEN g.d <= 90 THEN '31-90'
+              WHEN g.d <= 180 THEN '91-180' WHEN g.d <= 365 THEN '181-365' ELSE '366+' END AS band
+  FROM gaps g JOIN first_state s ON g.p = s.p WHERE g.d IS NOT NULL)
+SELECT st AS customer_state, band AS interval_band, count(*) AS gaps, count(DISTINCT p) AS persons,
+       {half_up('sum(d) * 100', 'count(*)')} AS avg_days,
+       {half_up('count(*) * 10000', 'sum(count(*)) OVER (PARTITION BY st)')} AS share_pct
+FROM banded GROUP BY 1, 2
+""",
+    "fact_sales",
+    "dim_customers",
+)
+
+CATEGORY_SEASONALITY_SQL = with_silver(
+    f"""
+, weekly AS (
+  SELECT p.category_name, CAST(date_trunc('week', f.order_date) AS DATE) AS week_start, count(*) AS units
+  FROM fact_sales f JOIN dim_products p ON f.product_id = p.product_id
+  WHERE f.order_date IS NOT NULL AND p.category_name IS NOT NULL GROUP BY 1, 2),
+yearly AS (SELECT category_name, year(week_start) AS y, sum(units) AS year_units FROM weekly GROUP BY 1, 2),
+weeks AS (SELECT year(week_start) AS y, count(DISTINCT week_start) AS n FROM weekly GROUP BY 1)
+SELECT w.category_name, w.week_start, CAST(year(w.week_start) AS INTEGER) AS year, w.units,
+       {half_up('y.year_units * 100', 'k.n')} AS avg_weekly_units,
+       {half_up('w.units * k.n * 10000', 'y.year_units')} AS seasonality_pct
+FROM weekly w JOIN yearly y ON w.category_name = y.category_name AND year(w.week_start) = y.y
+JOIN weeks k ON year(w.week_start) = k.y
+""",
+    "fact_sales",
+    "dim_products",
+)
+
+ANALYTICS_SQL.update(
+    {
+        "repeat_purchase_interval": REPEAT_PURCHASE_INTERVAL_SQL,
+        "category_seasonality": CATEGORY_SEASONALITY_SQL,
+    }
+)

@@ -27,3 +27,36 @@ def test_global_row_number_is_exact(spark):
     assert sorted(r.r for r in rows) == list(range(1, 5001))
     assert all(r.r == 5000 - r.k for r in rows)
     assert {r.r_total for r in rows} == {5000}
+
+
+def test_repeat_purchase_interval_hot_person(spark):
+    import datetime as dt
+
+    from marketlake.plans.analytics import INTERVAL_BANDS, LONGEST_INTERVAL
+
+    # Made-up sales: one person with 400 orders (a hot key), one with two orders, one with a single order.
+    start = dt.datetime(2020, 1, 1, 10, 0)
+    sales = [(f"h{i:03d}", "c_hot", start + dt.timedelta(days=(i * 37) % 700, hours=i % 5)) for i in range(400)]
+    sales += [("a1", "c_a", start), ("a2", "c_a", start + dt.timedelta(days=9)), ("a2", "c_a", start), ("b1", "c_b", start)]
+    fact = spark.createDataFrame(sales, "order_id string, customer_id string, order_date timestamp_ntz")
+    customers = spark.createDataFrame(
+        [("c_hot", "p_hot", "SP"), ("c_a", "p_a", "RJ"), ("c_b", "p_b", "MG")],
+        "customer_id string, customer_unique_id string, customer_state string",
+    )
+    got = {(r.customer_state, r.interval_band): (r.gaps, r.persons) for r in analytics.build_repeat_purchase_interval(fact, customers).collect()}
+
+    def band(d):
+        return next((label for label, upper in INTERVAL_BANDS if d <= upper), LONGEST_INTERVAL)
+
+    expected = {}
+    for person, state in (("c_hot", "SP"), ("c_a", "RJ"), ("c_b", "MG")):
+        firsts = {}
+        for o, c, t in sales:
+            if c == person:
+                firsts[o] = min(firsts.get(o, t), t)
+        ordered = sorted(firsts.items(), key=lambda kv: (kv[1], kv[0]))
+        for (_, t0), (_, t1) in zip(ordered, ordered[1:]):
+            key = (state, band((t1.date() - t0.date()).days))
+            g, _ = expected.get(key, (0, 1))
+            expected[key] = (g + 1, 1)
+    assert got == expected
