@@ -42,5 +42,10 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
 
 
 def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (broadcast, one row)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(scalars.withColumn("_one", F.lit(1))), "_one").drop("_one")
+    """Attach each column of a one-row aggregate (no grouping keys) to every row.
+
+    Each column becomes a scalar subquery: Spark computes the aggregate once
+    (merging subqueries over the same plan) and inlines the value, with no
+    join at all.
+    """
+    return df.select("*", *[scalars.select(c).scalar().alias(c) for c in scalars.columns])
