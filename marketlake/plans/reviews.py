@@ -9,7 +9,8 @@
 * survey response time: exact means and an exact lower median, found from a
   per-score histogram of durations instead of collecting each score's values;
 * near-duplicate comments: banded MinHash over word-3-gram sets, computed
-  with built-in hash and array functions, proposes candidate pairs; large
+  with built-in hash functions and a map-side aggregation, proposes
+  candidate pairs; large
   buckets are paired block by block across tasks, and the exact Jaccard
   similarity decides.
 """
@@ -193,23 +194,31 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
-def _hash_with(seed: int):
-    return lambda s: F.xxhash64(s, F.lit(seed))
+def band_keys(sets: DataFrame, id_col: str, set_col: str, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
+    """Rows (``id_col``, _band, _key): per set and band, a hash of ``rows`` min-hashes.
 
-
-def band_keys(shingle_set: Column, bands: int = BANDS, rows: int = ROWS_PER_BAND) -> Column:
-    """Array of (band, key) structs: each key hashes ``rows`` min-hashes of the set.
-
-    Min-hash ``i`` is the smallest 64-bit hash of the set's elements under seed
-    ``i``; two sets share it with probability equal to their Jaccard similarity.
+    Min-hash ``i`` of a set is the smallest 64-bit hash of its elements under
+    seed ``i``; two sets share it with probability equal to their Jaccard
+    similarity. Elements are exploded into rows so that hashing runs in
+    generated code, and ``min`` combines each set's rows before the shuffle,
+    leaving one row of min-hashes per set.
     """
-    mins = [F.array_min(F.transform(shingle_set, _hash_with(i))) for i in range(bands * rows)]
-    return F.array(
+    elements = sets.select(id_col, F.explode(set_col).alias("_e"))
+    mins = elements.groupBy(id_col).agg(
+        *[F.min(F.xxhash64("_e", F.lit(i))).alias(f"_m{i}") for i in range(bands * rows)]
+    )
+    keyed = F.array(
         *[
-            F.struct(F.lit(b).alias("band"), F.xxhash64(F.lit(b), *mins[b * rows : (b + 1) * rows]).alias("key"))
+            F.struct(
+                F.lit(b).alias("band"),
+                F.xxhash64(F.lit(b), *[F.col(f"_m{i}") for i in range(b * rows, (b + 1) * rows)]).alias("key"),
+            )
             for b in range(bands)
         ]
     )
+    return mins.select(id_col, F.explode(keyed).alias("_bk")).select(
+        id_col, F.col("_bk.band").alias("_band"), F.col("_bk.key").alias("_key")
+    )
 
 
 def build_near_duplicate_reviews(order_reviews: DataFrame) -> DataFrame:
@@ -232,9 +241,7 @@ def build_near_duplicate_reviews(order_reviews: DataFrame) -> DataFrame:
     )
     # Numbered once and materialised, so the ids stay fixed for both joins below.
     messages = messages.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
-    buckets = messages.select("_id", F.explode(band_keys(F.col("_sh"))).alias("_bk")).select(
-        "_id", F.col("_bk.band").alias("_band"), F.col("_bk.key").alias("_key")
-    )
+    buckets = band_keys(messages, "_id", "_sh")
     # A large bucket is paired block by block over many tasks; pairs found in several bands count once.
     candidates = pairs_within_groups(buckets, ["_band", "_key"], "_id", "_a", "_b").select("_a", "_b").distinct()
     side_a = messages.select(F.col("_id").alias("_a"), F.col("message").alias("_ma"), F.col("_sh").alias("_sa"))
