@@ -10,9 +10,8 @@
   per-score histogram of durations instead of collecting each score's values;
 * near-duplicate comments: banded MinHash over word-3-gram sets, computed
   with built-in hash functions and a map-side aggregation, proposes
-  candidate pairs; large
-  buckets are paired block by block across tasks, and the exact Jaccard
-  similarity decides.
+  candidate pairs; large buckets are paired block by block across tasks,
+  and the exact Jaccard similarity decides.
 """
 
 from __future__ import annotations
