@@ -602,6 +602,87 @@ def build_category_seasonality(fact_sales: DataFrame, dim_products: DataFrame) -
     )
 
 
+CHURN_DAYS = 90
+
+
+def build_seller_churn(fact_sales: DataFrame, dim_sellers: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """Sellers whose last sale lies more than ``churn_days`` calendar days before the data's last purchase day.
+
+    The reference day is the latest purchase date of all dated sales, attached
+    as a scalar subquery. Each seller keeps its state (NULL without a
+    dimension row), first and last sale, orders and lifetime revenue.
+    """
+    dated = fact_sales.where(F.col("seller_id").isNotNull() & F.col("order_date").isNotNull())
+    sellers = dated.groupBy("seller_id").agg(
+        F.min("order_date").alias("first_sale"),
+        F.max("order_date").alias("last_sale"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("price").alias("_revenue"),
+    )
+    reference = fact_sales.where(F.col("order_date").isNotNull()).agg(F.to_date(F.max("order_date")).alias("_as_of"))
+    idle = F.datediff(F.col("_as_of"), F.to_date("last_sale"))
+    churned = attach_scalars(sellers, reference).withColumn("days_since_last_sale", idle).where(
+        F.col("days_since_last_sale") > churn_days
+    )
+    return churned.join(dim_sellers.select("seller_id", "seller_state"), "seller_id", "left").select(
+        "seller_id",
+        "seller_state",
+        "first_sale",
+        "last_sale",
+        month_of("last_sale").alias("last_month"),
+        "days_since_last_sale",
+        "orders",
+        to_double(F.col("_revenue")).alias("lifetime_revenue"),
+    )
+
+
+def build_freight_by_lane_weight(
+    fact_sales: DataFrame, dim_customers: DataFrame, dim_sellers: DataFrame, dim_products: DataFrame
+) -> DataFrame:
+    """Freight per kilogram for each customer-state and seller-state lane and weight class.
+
+    Items need a freight value and a positive product weight. Weights are
+    summed as exact decimals of grams, so the ratio does not depend on how
+    rows are partitioned.
+    """
+    items = fact_sales.where(F.col("freight_value").isNotNull()).select(
+        "customer_id", "seller_id", "product_id", "freight_value"
+    )
+    weighed = items.join(
+        dim_products.select("product_id", "product_weight_g").where(F.col("product_weight_g") > 0), "product_id"
+    )
+    lanes = weighed.join(dim_customers.select("customer_id", "customer_state"), "customer_id").join(
+        dim_sellers.select("seller_id", "seller_state"), "seller_id"
+    )
+    grams = F.col("product_weight_g").cast("decimal(18,2)")
+    agg = lanes.groupBy(
+        F.col("customer_state").alias("destination_state"),
+        F.col("seller_state").alias("origin_state"),
+        weight_class(F.col("product_weight_g")).alias("weight_class"),
+    ).agg(F.count(F.lit(1)).alias("items"), F.sum("freight_value").alias("_freight"), F.sum(grams).alias("_grams"))
+    return agg.select(
+        "destination_state",
+        "origin_state",
+        "weight_class",
+        "items",
+        to_double(F.col("_freight")).alias("freight"),
+        ratio(F.col("_grams"), F.lit(1000)).alias("kilograms"),
+        ratio(F.col("_freight") * 1000, F.col("_grams")).alias("freight_per_kg"),
+    )
+
+
+def seller_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers without a sale in the last 90 days of the data."""
+    s = plan_silver(spark, source_dir)
+    return build_seller_churn(s.fact_sales, s.dim_sellers)
+
+
+def freight_by_lane_weight(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight per kilogram per state lane and weight class."""
+    s = plan_silver(spark, source_dir)
+    return build_freight_by_lane_weight(s.fact_sales, s.dim_customers, s.dim_sellers, s.dim_products)
+
+
 def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long persons take to order again, per state of first purchase."""
     s = plan_silver(spark, source_dir)

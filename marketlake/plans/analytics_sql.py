@@ -344,3 +344,48 @@ ANALYTICS_SQL.update(
         "category_seasonality": CATEGORY_SEASONALITY_SQL,
     }
 )
+
+SELLER_CHURN_SQL = with_silver(
+    f"""
+, sellers AS (
+  SELECT seller_id, min(order_date) AS first_sale, max(order_date) AS last_sale,
+         count(DISTINCT order_id) AS orders, sum(price) AS revenue
+  FROM fact_sales WHERE seller_id IS NOT NULL AND order_date IS NOT NULL GROUP BY seller_id),
+as_of AS (SELECT CAST(max(order_date) AS DATE) AS d FROM fact_sales WHERE order_date IS NOT NULL)
+SELECT s.seller_id, d.seller_state, s.first_sale, s.last_sale, strftime(s.last_sale, '%Y-%m') AS last_month,
+       CAST(date_diff('day', CAST(s.last_sale AS DATE), a.d) AS INTEGER) AS days_since_last_sale,
+       s.orders, CAST(s.revenue AS DOUBLE) AS lifetime_revenue
+FROM sellers s CROSS JOIN as_of a LEFT JOIN dim_sellers d ON s.seller_id = d.seller_id
+WHERE date_diff('day', CAST(s.last_sale AS DATE), a.d) > 90
+""",
+    "fact_sales",
+    "dim_sellers",
+)
+
+FREIGHT_BY_LANE_WEIGHT_SQL = with_silver(
+    f"""
+, lanes AS (
+  SELECT c.customer_state, s.seller_state, f.freight_value, CAST(p.product_weight_g AS DECIMAL(18,2)) AS grams,
+         CASE WHEN p.product_weight_g < 1000 THEN 'light' WHEN p.product_weight_g < 10000 THEN 'medium'
+              ELSE 'heavy' END AS weight_class
+  FROM fact_sales f JOIN dim_products p ON f.product_id = p.product_id
+  JOIN dim_customers c ON f.customer_id = c.customer_id JOIN dim_sellers s ON f.seller_id = s.seller_id
+  WHERE f.freight_value IS NOT NULL AND p.product_weight_g > 0)
+SELECT customer_state AS destination_state, seller_state AS origin_state, weight_class, count(*) AS items,
+       {money_total('freight_value')} AS freight,
+       {half_up('sum(grams) * 100', '1000')} AS kilograms,
+       {half_up('sum(freight_value) * 10000000', 'CAST(sum(grams) * 100 AS HUGEINT)')} AS freight_per_kg
+FROM lanes GROUP BY 1, 2, 3
+""",
+    "fact_sales",
+    "dim_customers",
+    "dim_sellers",
+    "dim_products",
+)
+
+ANALYTICS_SQL.update(
+    {
+        "seller_churn": SELLER_CHURN_SQL,
+        "freight_by_lane_weight": FREIGHT_BY_LANE_WEIGHT_SQL,
+    }
+)
