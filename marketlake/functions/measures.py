@@ -5,7 +5,7 @@ how rows are partitioned. Means and rates divide exact decimals, are rounded
 once to the wanted places with halves away from zero (``round``, not
 ``bround``) and are returned as ``double``.
 
-The original marts average integer columns with integer arithmetic, so their
+The standard marts average integer columns with integer arithmetic, so their
 "means" of days, scores and installments are truncated toward zero (-14/3 is
 -4). :func:`integer_mean` reproduces that; :func:`fractional_mean` is the
 corrected form.

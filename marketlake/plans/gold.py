@@ -6,7 +6,7 @@ and review satisfaction. ``build_*`` functions take silver DataFrames; the
 same-named job functions take a raw folder and plan silver and gold together,
 so Catalyst prunes every column the mart does not read.
 
-Semantics kept from the original marts: means of integer columns are
+Mart definitions: means of integer columns are
 truncated toward zero, and the marts that attach reviews to sales count a
 sale once per review of its order (and a review once per item of its order).
 The fan-out is computed without materialising it: reviews (or sales) are
@@ -198,7 +198,7 @@ def build_customer_segmentation(fact_sales: DataFrame, dim_customers: DataFrame)
 
 
 def build_seller_performance(fact_sales: DataFrame, dim_sellers: DataFrame, fact_reviews: DataFrame) -> DataFrame:
-    """Seller scorecard with the original review fan-out and truncated means."""
+    """Seller scorecard with the review fan-out (a sale once per review of its order) and truncated means."""
     sales = fact_sales.select(
         "order_id", "seller_id", "price", "freight_value", delivery_days().alias("_days"), "is_delayed"
     )

@@ -4,7 +4,7 @@ Each ``build_*`` function is a pure DataFrame plan over raw tables; the
 same-named job function reads the raw tables from a folder, writes the table
 as Parquet (replacing the previous copy) and returns it as read back.
 
-Rules kept from the original notebook:
+Rules:
 
 * dimensions keep one row per key; customers drop the NULL key, the other
   dimensions keep one NULL-key row;
@@ -74,7 +74,7 @@ def build_dim_products(
 
     With ``unknown_category`` set, a missing or untranslated category gets that
     label after the lookup, which is what the documentation promises; by
-    default it stays NULL, as the original notebook computes.
+    default it stays NULL, as the standard dimension defines it.
     """
     lookup = category_lookup(category_translation)
     joined = products.select("product_id", "product_category_name", "product_weight_g").join(
