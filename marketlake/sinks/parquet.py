@@ -24,25 +24,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def write_bucketed_table(df: DataFrame, path: str, table: str, column: str, buckets: int) -> None:
-    """Save ``df`` at ``path`` as catalog table ``table``, hash-bucketed and sorted by ``column``.
-
-    Tables bucketed the same way on the same column join and aggregate on it
-    without a shuffle when read through the catalog. Rows are first
-    distributed by the bucket column into ``buckets`` tasks, so each task
-    writes one bucket file instead of one file per bucket.
-    """
-    (
-        df.repartition(buckets, column)
-        .write.mode("overwrite")
-        .option("compression", "snappy")
-        .option("path", path)
-        .bucketBy(buckets, column)
-        .sortBy(column)
-        .saveAsTable(table)
-    )
-
-
 def observed_count(df: DataFrame, write: Callable[[DataFrame], None], name: str = "") -> int:
     """Run ``write`` on ``df`` and return how many rows it wrote, counted by the write itself.
 

@@ -80,18 +80,3 @@ def test_refresh_metrics_counts(spark, sf0001):
     assert rows["fact_sales"].source_table == "order_items"
     assert rows["dim_customers"].rows_written == silver.dim_customers(spark, sf0001).count()
     assert rows["fact_payments"].rows_read == read_raw(spark, sf0001, "order_payments").count()
-
-
-def test_order_keyed_marts_reuse_silver_buckets(spark, sf0001, tmp_path):
-    """Over stored silver, attaching reviews to sales moves neither fact by order_id."""
-    lake = refresh.LakeLayout(str(tmp_path))
-    refresh.write_silver(_raw(spark, sf0001), lake.silver)
-    marts = gold.build_gold(refresh.read_silver(spark, lake.silver))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        for name in ("product_performance", "seller_performance", "review_satisfaction"):
-            plan = marts[name]._jdf.queryExecution().executedPlan().toString()
-            exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(order_id" in line]
-            assert not exchanges, (name, exchanges)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
