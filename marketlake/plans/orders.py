@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.measures import percent
+from marketlake.functions.measures import percent, ratio
 from marketlake.functions.parse import parse_timestamp
 from marketlake.operators.dedup import keep_first
 from marketlake.operators.upsert import merge_keep_first, read_table
@@ -134,3 +134,46 @@ def build_seller_weekly_late_rate(current_orders: DataFrame, order_items: DataFr
         F.count(F.lit(1)).alias("delivered"), F.count_if("is_delayed").alias("late")
     )
     return agg.withColumn("late_rate", percent(F.col("late"), F.col("delivered")))
+
+
+# ---------------------------------------------------------------------------
+# Payment approval delay
+
+APPROVAL_WITHIN_HOURS = 24
+
+
+def build_order_approval_delay(current_orders: DataFrame, fact_payments: DataFrame) -> DataFrame:
+    """Per purchase month and payment type: orders, approved orders, mean hours to approval, share within a day.
+
+    Each order's current row gives its purchase and approval times; an order
+    paid in two ways counts under both types. An approval is counted when it
+    parses and is not before the purchase.
+    """
+    orders = current_orders.select(
+        "order_id",
+        parse_timestamp("order_purchase_timestamp").alias("_bought"),
+        parse_timestamp("order_approved_at").alias("_approved"),
+    ).where(F.col("_bought").isNotNull())
+    types = fact_payments.select("order_id", "payment_type").where(F.col("payment_type").isNotNull()).distinct()
+    approved = F.col("_approved").isNotNull() & (F.col("_approved") >= F.col("_bought"))
+    rows = orders.join(types, "order_id").select(
+        F.date_format("_bought", "yyyy-MM").alias("purchase_month"),
+        "payment_type",
+        F.when(approved, F.timestamp_diff("SECOND", F.col("_bought"), F.col("_approved"))).alias("_s"),
+    )
+    return rows.groupBy("purchase_month", "payment_type").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count("_s").alias("approved_orders"),
+        ratio(F.sum("_s"), F.count("_s") * 3600).alias("avg_approval_hours"),
+        percent(F.count_if(F.col("_s") <= APPROVAL_WITHIN_HOURS * 3600), F.count("_s")).alias("within_24h_pct"),
+    )
+
+
+def order_approval_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from purchase to payment approval per payment type and purchase month."""
+    from marketlake.plans.silver import build_fact_payments
+
+    return build_order_approval_delay(
+        current_order_rows(read_raw(spark, source_dir, "order_headers")),
+        build_fact_payments(read_raw(spark, source_dir, "order_payments")),
+    )

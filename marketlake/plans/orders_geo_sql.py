@@ -118,10 +118,29 @@ GROUP BY band
     "fact_sales",
 )
 
+ORDER_APPROVAL_DELAY_SQL = with_silver(
+    f"""
+, o AS (
+  SELECT order_id, TRY_CAST(order_purchase_timestamp AS TIMESTAMP) AS b, TRY_CAST(order_approved_at AS TIMESTAMP) AS a
+  FROM ({ORDER_LATEST_STATE_SQL}) WHERE TRY_CAST(order_purchase_timestamp AS TIMESTAMP) IS NOT NULL),
+t AS (SELECT DISTINCT order_id, payment_type FROM fact_payments WHERE payment_type IS NOT NULL),
+r AS (
+  SELECT strftime(o.b, '%Y-%m') AS purchase_month, t.payment_type,
+         CASE WHEN o.a IS NOT NULL AND o.a >= o.b THEN date_diff('second', o.b, o.a) END AS s
+  FROM o JOIN t ON o.order_id = t.order_id)
+SELECT purchase_month, payment_type, count(*) AS orders, count(s) AS approved_orders,
+       {half_up('sum(s) * 100', 'count(s) * 3600')} AS avg_approval_hours,
+       {rate('count(*) FILTER (WHERE s <= 86400)', 'count(s)')} AS within_24h_pct
+FROM r GROUP BY 1, 2
+""",
+    "fact_payments",
+)
+
 ORDERS_GEO_SQL = {
     "order_latest_state": ORDER_LATEST_STATE_SQL,
     "order_status_funnel": ORDER_STATUS_FUNNEL_SQL,
     "seller_shipping_sla": SELLER_SHIPPING_SLA_SQL,
+    "order_approval_delay": ORDER_APPROVAL_DELAY_SQL,
     "zip_centroids": ZIP_CENTROIDS_SQL,
     "customer_location_enrichment": CUSTOMER_LOCATION_ENRICHMENT_SQL,
     "shipping_distance_by_lane": SHIPPING_DISTANCE_BY_LANE_SQL,

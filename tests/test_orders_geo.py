@@ -12,6 +12,7 @@ MODULES = {
     "order_latest_state": orders,
     "order_status_funnel": orders,
     "seller_shipping_sla": orders,
+    "order_approval_delay": orders,
     "zip_centroids": geography,
     "customer_location_enrichment": geography,
     "shipping_distance_by_lane": geography,
