@@ -38,7 +38,7 @@ def pairs_within_groups(
     blocks = base.groupBy(*groups).agg(
         F.least(F.lit(max_blocks), F.ceil(F.count(F.lit(1)) / block_items)).cast("int").alias("_blocks")
     )
-    sized = base.join(blocks, groups).withColumn("_block", (F.abs(F.xxhash64("_item")) % F.col("_blocks")).cast("int"))
+    sized = base.join(blocks, groups).withColumn("_block", F.pmod(F.xxhash64("_item"), F.col("_blocks")).cast("int"))
     # Each row is offered to every block pair it belongs to: (min(b, j), max(b, j)) for all blocks j.
     offered = sized.withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
         *groups,
