@@ -27,7 +27,7 @@ DISTANCE_TYPE = "decimal(30,9)"
 
 def _exact_coordinate(raw: Column, parsed: Column) -> Column:
     """Exact decimal of a coordinate text (exponent forms go through the parsed double)."""
-    return F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast(COORDINATE_TYPE)).otherwise(parsed.cast(COORDINATE_TYPE))
+    return F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast(COORDINATE_TYPE)).otherwise(parsed.try_cast(COORDINATE_TYPE))
 
 
 def _mean_coordinate(c: str) -> Column:

@@ -50,3 +50,11 @@ def test_incremental_merge_equals_batch_state(spark, sf001, tmp_path):
         orders.merge_order_batch(spark, target, batch, buckets=8)
     merged = sorted(orders.read_order_table(spark, target).collect())
     assert merged == sorted(orders.current_order_rows(raw).collect())
+
+
+def test_centroids_survive_huge_and_broken_coordinates(spark):
+    # Made-up points: a valid one, an exponent form far outside any map, and unparseable text.
+    rows = [("01001", "-23.5", "-46.6", "sp", "SP"), ("01001", "1e30", "-46.6", "sp", "SP"), ("01002", "x", "y", "sp", "SP")]
+    schema = ", ".join(f"{c} string" for c in ("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state"))
+    got = [tuple(r) for r in geography.build_zip_centroids(spark.createDataFrame(rows, schema)).collect()]
+    assert got == [("01001", -23.5, -46.6, 1, "SP")]
