@@ -196,3 +196,13 @@ def test_silver_details(silver_tables):
 def test_gold_marts(silver_tables, name):
     got = Counter(tuple(_norm(v) for v in row) for row in gold.build_gold(silver_tables)[name].collect())
     assert got == Counter(EXPECTED_GOLD[name])
+
+
+def test_header_only_inputs_give_empty_tables_with_the_same_schema(spark, silver_tables):
+    empty = {name: df.where("false") for name, df in _tables(spark).items()}
+    empty_silver = silver.build_silver(empty)
+    for name, df in empty_silver.items():
+        assert df.count() == 0 and df.schema == silver_tables[name].schema, name
+    full_gold = gold.build_gold(silver_tables)
+    for name, df in gold.build_gold(empty_silver).items():
+        assert df.count() == 0 and df.schema == full_gold[name].schema, name
