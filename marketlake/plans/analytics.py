@@ -683,6 +683,38 @@ def freight_by_lane_weight(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_freight_by_lane_weight(s.fact_sales, s.dim_customers, s.dim_sellers, s.dim_products)
 
 
+def build_state_delivery_gap(fact_sales: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Promised against actual delivery days per customer state and purchase month.
+
+    Delivered items with a parsed purchase, promise and delivery time count.
+    Days are calendar days from the purchase date; slack is promised minus
+    actual days, so a positive slack means the promise was loose (early
+    delivery) and a negative one that it was missed. Means are exact and
+    rounded once.
+    """
+    delivered = fact_sales.where(
+        F.col("order_date").isNotNull() & F.col("estimated_delivery").isNotNull() & F.col("actual_delivery").isNotNull()
+    ).select(
+        "customer_id",
+        month_of("order_date").alias("purchase_month"),
+        delivery_days("order_date", "estimated_delivery").alias("_promised"),
+        delivery_days("order_date", "actual_delivery").alias("_actual"),
+    )
+    rows = delivered.join(dim_customers.select("customer_id", "customer_state"), "customer_id")
+    return rows.groupBy("customer_state", "purchase_month").agg(
+        F.count(F.lit(1)).alias("delivered_items"),
+        ratio(F.sum("_promised"), F.count(F.lit(1))).alias("avg_promised_days"),
+        ratio(F.sum("_actual"), F.count(F.lit(1))).alias("avg_actual_days"),
+        ratio(F.sum(F.col("_promised") - F.col("_actual")), F.count(F.lit(1))).alias("avg_slack_days"),
+    )
+
+
+def state_delivery_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery promise slack per customer state and purchase month."""
+    s = plan_silver(spark, source_dir)
+    return build_state_delivery_gap(s.fact_sales, s.dim_customers)
+
+
 def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long persons take to order again, per state of first purchase."""
     s = plan_silver(spark, source_dir)

@@ -389,3 +389,23 @@ ANALYTICS_SQL.update(
         "freight_by_lane_weight": FREIGHT_BY_LANE_WEIGHT_SQL,
     }
 )
+
+STATE_DELIVERY_GAP_SQL = with_silver(
+    f"""
+, rows AS (
+  SELECT c.customer_state, strftime(f.order_date, '%Y-%m') AS purchase_month,
+         date_diff('day', CAST(f.order_date AS DATE), CAST(f.estimated_delivery AS DATE)) AS promised,
+         date_diff('day', CAST(f.order_date AS DATE), CAST(f.actual_delivery AS DATE)) AS actual
+  FROM fact_sales f JOIN dim_customers c ON f.customer_id = c.customer_id
+  WHERE f.order_date IS NOT NULL AND f.estimated_delivery IS NOT NULL AND f.actual_delivery IS NOT NULL)
+SELECT customer_state, purchase_month, count(*) AS delivered_items,
+       {half_up('sum(promised) * 100', 'count(*)')} AS avg_promised_days,
+       {half_up('sum(actual) * 100', 'count(*)')} AS avg_actual_days,
+       {half_up('sum(promised - actual) * 100', 'count(*)')} AS avg_slack_days
+FROM rows GROUP BY 1, 2
+""",
+    "fact_sales",
+    "dim_customers",
+)
+
+ANALYTICS_SQL["state_delivery_gap"] = STATE_DELIVERY_GAP_SQL
