@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.measures import mean, percent, ratio, to_double
+from marketlake.functions.measures import fractional_mean, mean, percent, ratio, to_double
 from marketlake.operators.ranking import attach_scalars, global_row_number
 from marketlake.plans.gold import delivery_days, plan_silver
 
@@ -715,6 +715,37 @@ def state_delivery_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_state_delivery_gap(s.fact_sales, s.dim_customers)
 
 
+UNDELIVERED_BAND = "undelivered"
+LOW_SCORE = 2
+
+
+def build_review_after_late_delivery(fact_sales: DataFrame, fact_reviews: DataFrame) -> DataFrame:
+    """Review scores per lateness band of the reviewed order.
+
+    Each order counts once, with its latest review (scores 1 to 5). An order's
+    lateness is its largest delivery variance in days over its delivered
+    items; an order without a delivery is 'undelivered'. Per band: reviewed
+    orders, exact mean score and the share of scores 1 and 2.
+    """
+    from marketlake.plans.gold import latest_review_per_order
+
+    lateness = fact_sales.groupBy("order_id").agg(F.max("delivery_variance_days").alias("_late"))
+    review = latest_review_per_order(fact_reviews).where(F.col("review_score").between(1, 5))
+    rows = review.select("order_id", "review_score").join(lateness, "order_id")
+    band = F.when(F.col("_late").isNull(), UNDELIVERED_BAND).otherwise(lateness_band(F.col("_late")))
+    return rows.groupBy(band.alias("lateness_band")).agg(
+        F.count(F.lit(1)).alias("reviewed_orders"),
+        fractional_mean("review_score").alias("avg_review_score"),
+        percent(F.count_if(F.col("review_score") <= LOW_SCORE), F.count(F.lit(1))).alias("low_score_pct"),
+    )
+
+
+def review_after_late_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review score by how late the reviewed order arrived."""
+    s = plan_silver(spark, source_dir)
+    return build_review_after_late_delivery(s.fact_sales, s.fact_reviews)
+
+
 def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     """How long persons take to order again, per state of first purchase."""
     s = plan_silver(spark, source_dir)

@@ -409,3 +409,26 @@ FROM rows GROUP BY 1, 2
 )
 
 ANALYTICS_SQL["state_delivery_gap"] = STATE_DELIVERY_GAP_SQL
+
+REVIEW_AFTER_LATE_DELIVERY_SQL = with_silver(
+    f"""
+, latest AS (
+  SELECT order_id, review_score FROM fact_reviews
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY review_date DESC NULLS LAST, review_id) = 1),
+lateness AS (SELECT order_id, max(delivery_variance_days) AS late FROM fact_sales GROUP BY order_id),
+rows AS (
+  SELECT l.review_score,
+         CASE WHEN t.late IS NULL THEN 'undelivered' WHEN t.late <= -1 THEN 'early' WHEN t.late <= 0 THEN 'on_time'
+              WHEN t.late <= 3 THEN '1-3' WHEN t.late <= 7 THEN '4-7' ELSE '8+' END AS band
+  FROM latest l JOIN lateness t ON l.order_id = t.order_id
+  WHERE l.review_score BETWEEN 1 AND 5)
+SELECT band AS lateness_band, count(*) AS reviewed_orders,
+       {half_up('sum(review_score) * 100', 'count(*)')} AS avg_review_score,
+       {rate('count(*) FILTER (WHERE review_score <= 2)', 'count(*)')} AS low_score_pct
+FROM rows GROUP BY 1
+""",
+    "fact_sales",
+    "fact_reviews",
+)
+
+ANALYTICS_SQL["review_after_late_delivery"] = REVIEW_AFTER_LATE_DELIVERY_SQL
