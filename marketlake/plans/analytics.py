@@ -641,20 +641,22 @@ def build_freight_by_lane_weight(
 ) -> DataFrame:
     """Freight per kilogram for each customer-state and seller-state lane and weight class.
 
-    Items need a freight value and a positive product weight. Weights are
-    summed as exact decimals of grams, so the ratio does not depend on how
-    rows are partitioned.
+    Items need a freight value and a product weight that is positive as an
+    exact decimal of grams (weights too large for ``decimal(18,2)`` count as
+    missing). Weights are summed as those decimals, so the ratio does not
+    depend on how rows are partitioned.
     """
     items = fact_sales.where(F.col("freight_value").isNotNull()).select(
         "customer_id", "seller_id", "product_id", "freight_value"
     )
-    weighed = items.join(
-        dim_products.select("product_id", "product_weight_g").where(F.col("product_weight_g") > 0), "product_id"
-    )
+    products = dim_products.select(
+        "product_id", "product_weight_g", F.col("product_weight_g").try_cast("decimal(18,2)").alias("_grams")
+    ).where(F.col("_grams") > 0)
+    weighed = items.join(products, "product_id")
     lanes = weighed.join(dim_customers.select("customer_id", "customer_state"), "customer_id").join(
         dim_sellers.select("seller_id", "seller_state"), "seller_id"
     )
-    grams = F.col("product_weight_g").cast("decimal(18,2)")
+    grams = F.col("_grams")
     agg = lanes.groupBy(
         F.col("customer_state").alias("destination_state"),
         F.col("seller_state").alias("origin_state"),

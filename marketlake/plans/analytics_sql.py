@@ -365,12 +365,12 @@ WHERE date_diff('day', CAST(s.last_sale AS DATE), a.d) > 90
 FREIGHT_BY_LANE_WEIGHT_SQL = with_silver(
     f"""
 , lanes AS (
-  SELECT c.customer_state, s.seller_state, f.freight_value, CAST(p.product_weight_g AS DECIMAL(18,2)) AS grams,
+  SELECT c.customer_state, s.seller_state, f.freight_value, TRY_CAST(p.product_weight_g AS DECIMAL(18,2)) AS grams,
          CASE WHEN p.product_weight_g < 1000 THEN 'light' WHEN p.product_weight_g < 10000 THEN 'medium'
               ELSE 'heavy' END AS weight_class
   FROM fact_sales f JOIN dim_products p ON f.product_id = p.product_id
   JOIN dim_customers c ON f.customer_id = c.customer_id JOIN dim_sellers s ON f.seller_id = s.seller_id
-  WHERE f.freight_value IS NOT NULL AND p.product_weight_g > 0)
+  WHERE f.freight_value IS NOT NULL AND TRY_CAST(p.product_weight_g AS DECIMAL(18,2)) > 0)
 SELECT customer_state AS destination_state, seller_state AS origin_state, weight_class, count(*) AS items,
        {money_total('freight_value')} AS freight,
        {half_up('sum(grams) * 100', '1000')} AS kilograms,

@@ -60,3 +60,18 @@ def test_repeat_purchase_interval_hot_person(spark):
             g, _ = expected.get(key, (0, 1))
             expected[key] = (g + 1, 1)
     assert got == expected
+
+
+def test_freight_by_lane_weight_skips_unusable_weights(spark):
+    # Made-up items: a normal weight, a weight too large for exact grams, and a zero weight.
+    fact = spark.createDataFrame(
+        [("c1", "s1", "p1", 10.0), ("c1", "s1", "p2", 99.0), ("c1", "s1", "p3", 5.0)],
+        "customer_id string, seller_id string, product_id string, freight_value double",
+    ).selectExpr("customer_id", "seller_id", "product_id", "CAST(freight_value AS DECIMAL(18,2)) AS freight_value")
+    products = spark.createDataFrame(
+        [("p1", 500.0), ("p2", 1e30), ("p3", 0.0)], "product_id string, product_weight_g float"
+    )
+    customers = spark.createDataFrame([("c1", "SP")], "customer_id string, customer_state string")
+    sellers = spark.createDataFrame([("s1", "RJ")], "seller_id string, seller_state string")
+    got = [tuple(r) for r in analytics.build_freight_by_lane_weight(fact, customers, sellers, products).collect()]
+    assert got == [("SP", "RJ", "light", 1, 10.0, 0.5, 20.0)]
