@@ -18,3 +18,31 @@ def test_pairs_within_groups_two_keys(spark):
         items = sorted(i for g, b, i in rows if (g, b) == key)
         expected.update((*key, a, b) for a, b in itertools.combinations(items, 2))
     assert got == expected
+
+
+def test_merge_by_day_rewrites_only_touched_days_and_replays_cleanly(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from pyspark.sql import functions as F
+
+    from marketlake.operators.upsert import merge_keep_first, read_table
+
+    path = str(tmp_path / "day_orders")
+    schema = "order_date date, order_id string, items long"
+    day1, day2 = dt.date(2021, 1, 1), dt.date(2021, 1, 2)
+
+    def merge(rows):
+        batch = spark.createDataFrame(rows, schema)
+        merge_keep_first(spark, path, batch, ["order_date", "order_id"], [(F.col("items"), True)], partition=F.unix_date("order_date"))
+
+    # Made-up running totals: two days, then an update that touches day 1 only.
+    merge([(day1, "a", 1), (day1, "b", 2), (day2, "c", 5)])
+    day2_folder = os.path.join(path, f"bucket={(day2 - dt.date(1970, 1, 1)).days}")
+    before = sorted(os.listdir(day2_folder))
+    update = [(day1, "a", 3), (day1, "d", 1)]
+    merge(update)
+    merge(update)
+    assert sorted(os.listdir(day2_folder)) == before
+    got = sorted(tuple(r) for r in read_table(spark, path, ["order_date", "order_id", "items"]).collect())
+    assert got == [(day1, "a", 3), (day1, "b", 2), (day1, "d", 1), (day2, "c", 5)]
