@@ -88,7 +88,11 @@ def build_review_order_clusters(order_reviews: DataFrame) -> DataFrame:
 
     shared_root(order_reviews.sparkSession)
     edges = order_reviews.select("review_id", "order_id").where(F.col("order_id").isNotNull()).distinct()
-    edges = edges.checkpoint(eager=True)
+    # Only a review with two or more orders links anything; orders reached through
+    # single-order reviews alone are clusters of one and never reported. Keeping
+    # just the linking reviews makes every round work on the linked part only.
+    linking = edges.groupBy("review_id").agg(F.count(F.lit(1)).alias("_orders")).where(F.col("_orders") >= 2)
+    edges = edges.join(linking.select("review_id"), "review_id", "left_semi").checkpoint(eager=True)
     labels = edges.select("order_id").distinct().withColumn("label", F.col("order_id")).checkpoint(eager=True)
     while True:
         review_label = edges.join(labels, "order_id").groupBy("review_id").agg(F.min("label").alias("_rl"))
