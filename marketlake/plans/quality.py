@@ -283,6 +283,8 @@ def orphan_reference_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # Type inference
 
 INFERENCE_ORDER = ("int", "bigint", "double", "timestamp")
+# First characters that the integer, float and timestamp layouts allow.
+VALUE_FIRST_CHARACTERS = tuple("0123456789+-.")
 
 
 def _fits(c: Column, kind: str) -> Column:
@@ -295,14 +297,35 @@ def _fits(c: Column, kind: str) -> Column:
     return c.rlike(TIMESTAMP_PATTERN) & c.try_cast("timestamp_ntz").isNotNull()
 
 
+def _narrowest_level(c: Column) -> Column:
+    """Index in INFERENCE_ORDER of the narrowest type a value fits (4 for none); NULL stays NULL.
+
+    The types nest: a value fitting int fits bigint, and one fitting bigint
+    fits double; no number matches the timestamp layout. So the first match
+    decides every kind at once, and each value stops at its first match.
+    """
+    # Every layout starts with a digit, a sign or a dot: other text is a string without any regex.
+    level = F.when(~F.substring(c, 1, 1).isin(*VALUE_FIRST_CHARACTERS), len(INFERENCE_ORDER))
+    for index, kind in enumerate(INFERENCE_ORDER):
+        level = level.when(_fits(c, kind), index)
+    return F.when(c.isNotNull(), level.otherwise(len(INFERENCE_ORDER)))
+
+
+def _misfits(level: Column, kind: str) -> Column:
+    """Values that do not fit ``kind``, from their narrowest level."""
+    index = INFERENCE_ORDER.index(kind)
+    return F.count_if(level != index) if kind == "timestamp" else F.count_if(level > index)
+
+
 def build_schema_profile(df: DataFrame, table: str) -> DataFrame:
     """Narrowest type all non-NULL values of each column fit, in one pass over the table."""
     aggs, entries = [], []
+    levels = df.select(*[_narrowest_level(F.col(column)).alias(f"_l{i}") for i, column in enumerate(df.columns)])
     for i, column in enumerate(df.columns):
-        c = F.col(column)
-        aggs.append(F.count(c).alias(f"nn{i}"))
+        level = F.col(f"_l{i}")
+        aggs.append(F.count(level).alias(f"nn{i}"))
         for kind in INFERENCE_ORDER:
-            aggs.append(F.count_if(c.isNotNull() & ~_fits(c, kind)).alias(f"{kind}{i}"))
+            aggs.append(_misfits(level, kind).alias(f"{kind}{i}"))
         nn = F.col(f"nn{i}")
         inferred = F.when(nn == 0, "string")
         for kind in INFERENCE_ORDER:
@@ -315,7 +338,7 @@ def build_schema_profile(df: DataFrame, table: str) -> DataFrame:
                 nn.cast("bigint").alias("non_null"),
             )
         )
-    return _long_rows(df.agg(*aggs), entries)
+    return _long_rows(levels.agg(*aggs), entries)
 
 
 def infer_csv_schema(spark: SparkSession, source_dir: str) -> DataFrame:
