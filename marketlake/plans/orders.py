@@ -136,6 +136,39 @@ def build_seller_weekly_late_rate(current_orders: DataFrame, order_items: DataFr
     return agg.withColumn("late_rate", percent(F.col("late"), F.col("delivered")))
 
 
+# ---------------------------------------------------------------------------
+# Seller cancellations
+
+CANCELLED_STATUSES = ("canceled", "unavailable")
+
+
+def build_seller_cancellation_rate(current_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Per seller and purchase month: orders, cancelled or unavailable orders and their share.
+
+    Orders come from their current row; an order counts once for each seller
+    with items in it.
+    """
+    sellers = order_items.select("order_id", "seller_id").where(
+        F.col("order_id").isNotNull() & F.col("seller_id").isNotNull()
+    ).distinct()
+    orders = current_orders.select(
+        "order_id",
+        F.date_format(parse_timestamp("order_purchase_timestamp"), "yyyy-MM").alias("purchase_month"),
+        F.col("order_status").isin(*CANCELLED_STATUSES).alias("_cancelled"),
+    ).where(F.col("purchase_month").isNotNull())
+    counts = orders.join(sellers, "order_id").groupBy("seller_id", "purchase_month").agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("_cancelled").alias("cancelled_orders")
+    )
+    return counts.withColumn("cancellation_rate", percent(F.col("cancelled_orders"), F.col("orders")))
+
+
+def seller_cancellation_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each seller's orders that end cancelled or unavailable, per purchase month."""
+    return build_seller_cancellation_rate(
+        current_order_rows(read_raw(spark, source_dir, "order_headers")), read_raw(spark, source_dir, "order_items")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Payment approval delay
 

@@ -136,11 +136,23 @@ FROM r GROUP BY 1, 2
     "fact_payments",
 )
 
+SELLER_CANCELLATION_RATE_SQL = f"""
+WITH o AS (
+  SELECT order_id, strftime(TRY_CAST(order_purchase_timestamp AS TIMESTAMP), '%Y-%m') AS purchase_month,
+         order_status IN ('canceled', 'unavailable') AS cancelled
+  FROM ({ORDER_LATEST_STATE_SQL}) WHERE TRY_CAST(order_purchase_timestamp AS TIMESTAMP) IS NOT NULL),
+s AS (SELECT DISTINCT order_id, seller_id FROM order_items WHERE order_id IS NOT NULL AND seller_id IS NOT NULL)
+SELECT s.seller_id, o.purchase_month, count(*) AS orders, count(*) FILTER (WHERE o.cancelled) AS cancelled_orders,
+       {rate('count(*) FILTER (WHERE o.cancelled)', 'count(*)')} AS cancellation_rate
+FROM o JOIN s ON o.order_id = s.order_id GROUP BY 1, 2
+"""
+
 ORDERS_GEO_SQL = {
     "order_latest_state": ORDER_LATEST_STATE_SQL,
     "order_status_funnel": ORDER_STATUS_FUNNEL_SQL,
     "seller_shipping_sla": SELLER_SHIPPING_SLA_SQL,
     "order_approval_delay": ORDER_APPROVAL_DELAY_SQL,
+    "seller_cancellation_rate": SELLER_CANCELLATION_RATE_SQL,
     "zip_centroids": ZIP_CENTROIDS_SQL,
     "customer_location_enrichment": CUSTOMER_LOCATION_ENRICHMENT_SQL,
     "shipping_distance_by_lane": SHIPPING_DISTANCE_BY_LANE_SQL,

@@ -13,6 +13,7 @@ MODULES = {
     "order_status_funnel": orders,
     "seller_shipping_sla": orders,
     "order_approval_delay": orders,
+    "seller_cancellation_rate": orders,
     "zip_centroids": geography,
     "customer_location_enrichment": geography,
     "shipping_distance_by_lane": geography,
