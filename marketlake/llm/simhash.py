@@ -55,15 +55,17 @@ def simhash(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprint_texts(docs: DataFrame, words: int = SHINGLE_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, fingerprint as a signed long) of every row."""
+    """(doc_id, text_hash, fingerprint as a signed long) of every row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([simhash(t.as_py(), words) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            columns = [batch.column(0), batch.column(2), pa.array(prints.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "fingerprint"])
 
-    columns = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    return columns.mapInArrow(run, "doc_id long, fingerprint long")
+    content = F.col(text).cast("string")
+    columns = docs.select(F.col(key).cast("long").alias("doc_id"), content.alias("text"), F.xxhash64(content).alias("text_hash"))
+    return columns.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def covering_masks(radius: int = RADIUS) -> list[int]:
@@ -117,12 +119,13 @@ def linked_fingerprints(fingerprints: DataFrame) -> DataFrame:
 def near_duplicate_groups(
     docs: DataFrame, words: int = SHINGLE_WORDS, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row.
+    """(doc_id, text_hash, fingerprint, component, component_id) of every row.
 
     Rows are linked if their fingerprints differ in two bits or fewer;
     ``component_id`` is the smallest key that links lead to, the row itself
-    included, and null if no row of the group has a key. Texts without words
-    have fingerprint 0 and are linked like any other.
+    included, and null if no row of the group has a key; ``component`` names
+    the group in any case. Texts without words have fingerprint 0 and are
+    linked like any other.
     """
     shared_root(docs.sparkSession)
     rows = fingerprint_texts(docs, words, key, text).checkpoint(eager=True)
@@ -133,8 +136,25 @@ def near_duplicate_groups(
         "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("component")
     )
     firsts = labelled.groupBy("component").agg(F.min("_first").alias("component_id"))
-    resolved = labelled.join(firsts, "component").select("fingerprint", "component_id").checkpoint(eager=True)
-    return rows.join(resolved, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    resolved = labelled.join(firsts, "component").checkpoint(eager=True)
+    return rows.join(resolved.drop("_first"), "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "component", "component_id"
+    )
+
+
+def keep_one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest key, keys before nulls."""
+    rank = F.struct(F.col("doc_id").isNull().alias("unkeyed"), "doc_id", "text_hash")
+    kept = near_duplicate_groups(docs, key=key, text=text).groupBy("component").agg(F.min(rank).alias("_kept"))
+    names = kept.select(F.coalesce("_kept.doc_id", F.lit(0)).alias("_key"), "_kept.unkeyed", F.col("_kept.text_hash").alias("_hash"))
+    rows = docs.select(
+        F.struct("*").alias("_row"),
+        F.coalesce(F.col(key).cast("long"), F.lit(0)).alias("_key"),
+        F.col(key).isNull().alias("unkeyed"),
+        F.xxhash64(F.col(text).cast("string")).alias("_hash"),
+    )
+    joined = rows.join(names, ["_key", "unkeyed", "_hash"])
+    return joined.dropDuplicates(["_key", "unkeyed", "_hash"]).select("_row.*")  # repeated rows share all three
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
