@@ -4,8 +4,8 @@ A plain self-join on the group key sends a group of ``k`` items to one task,
 which then emits ``k * (k - 1) / 2`` rows on its own; a group holding a third
 of all rows stalls the job there. :func:`pairs_within_groups` splits a large
 group into blocks of its items by hash and makes every pair of blocks its own
-join key, so one hot group becomes up to ``max_blocks * (max_blocks + 1) / 2``
-tasks of similar size. Each item pair comes from exactly one block pair, so
+join key, so a group of ``b`` blocks becomes ``b * (b + 1) / 2`` keys of similar
+size. Each item pair comes from exactly one block pair, so
 the output is the same as the plain self-join, without repeats.
 """
 
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ITEMS = 256  # items per block before a group is split
-MAX_BLOCKS = 64
 
 
 def pairs_within_groups(
@@ -27,7 +26,6 @@ def pairs_within_groups(
     left: str = "item_a",
     right: str = "item_b",
     block_items: int = BLOCK_ITEMS,
-    max_blocks: int = MAX_BLOCKS,
 ) -> DataFrame:
     """Rows (``*groups``, ``left``, ``right``) with ``left < right`` for each item pair of a group.
 
@@ -36,7 +34,7 @@ def pairs_within_groups(
     groups = list(groups)
     base = df.select(*groups, F.col(item).alias("_item"))
     blocks = base.groupBy(*groups).agg(
-        F.least(F.lit(max_blocks), F.ceil(F.count(F.lit(1)) / block_items)).cast("int").alias("_blocks")
+        F.ceil(F.count(F.lit(1)) / block_items).cast("int").alias("_blocks")
     )
     sized = base.join(blocks, groups).withColumn("_block", F.pmod(F.xxhash64("_item"), F.col("_blocks")).cast("int"))
     # Each row is offered to every block pair it belongs to: (min(b, j), max(b, j)) for all blocks j.

@@ -467,13 +467,13 @@ def build_seller_review_trend(fact_sales: DataFrame, fact_reviews: DataFrame) ->
         "order_id", "seller_id", month_of("order_date").alias("month"), "is_delayed"
     )
     review = latest_review_per_order(fact_reviews).select("order_id", "review_score")
-    joined = sales.join(review, "order_id", "left")
-    from marketlake.functions.measures import fractional_mean
-
-    return joined.groupBy("seller_id", "month").agg(
-        F.count(F.lit(1)).alias("items"),
-        percent(F.count_if("is_delayed"), F.count(F.lit(1))).alias("late_rate"),
-        F.count_distinct(F.when(F.col("review_score").isNotNull(), F.col("order_id"))).alias("reviewed_orders"),
+    orders = sales.groupBy("seller_id", "month", "order_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.count_if("is_delayed").alias("_late")
+    )
+    return orders.join(review, "order_id", "left").groupBy("seller_id", "month").agg(
+        F.sum("_items").alias("items"),
+        percent(F.sum("_late"), F.sum("_items")).alias("late_rate"),
+        F.count("review_score").alias("reviewed_orders"),
         fractional_mean("review_score").alias("avg_review_score"),
     )
 
@@ -724,7 +724,7 @@ LOW_SCORE = 2
 def build_review_after_late_delivery(fact_sales: DataFrame, fact_reviews: DataFrame) -> DataFrame:
     """Review scores per lateness band of the reviewed order.
 
-    Each order counts once, with its latest review (scores 1 to 5). An order's
+    Each order counts once, with its latest review that has a score from 1 to 5. An order's
     lateness is its largest delivery variance in days over its delivered
     items; an order without a delivery is 'undelivered'. Per band: reviewed
     orders, exact mean score and the share of scores 1 and 2.
@@ -732,7 +732,7 @@ def build_review_after_late_delivery(fact_sales: DataFrame, fact_reviews: DataFr
     from marketlake.plans.gold import latest_review_per_order
 
     lateness = fact_sales.groupBy("order_id").agg(F.max("delivery_variance_days").alias("_late"))
-    review = latest_review_per_order(fact_reviews).where(F.col("review_score").between(1, 5))
+    review = latest_review_per_order(fact_reviews.where(F.col("review_score").between(1, 5)))
     rows = review.select("order_id", "review_score").join(lateness, "order_id")
     band = F.when(F.col("_late").isNull(), UNDELIVERED_BAND).otherwise(lateness_band(F.col("_late")))
     return rows.groupBy(band.alias("lateness_band")).agg(

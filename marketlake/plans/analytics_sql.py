@@ -1,6 +1,6 @@
 """Analytics reports stated as plain SQL (DuckDB dialect), for cross-checking."""
 
-from marketlake.plans.gold_sql import half_up, money_total, rate
+from marketlake.plans.rounding_sql import half_up, money_total, rate
 from marketlake.plans.silver_sql import with_silver
 
 MONTHLY_SALES_TREND_SQL = with_silver(
@@ -253,13 +253,15 @@ SELLER_REVIEW_TREND_SQL = with_silver(
     f"""
 , latest AS (
   SELECT order_id, review_score FROM fact_reviews
-  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY review_date DESC NULLS LAST, review_id) = 1)
-SELECT f.seller_id, strftime(f.order_date, '%Y-%m') AS month, count(*) AS items,
-       {rate('count(*) FILTER (WHERE f.is_delayed)', 'count(*)')} AS late_rate,
-       count(DISTINCT CASE WHEN l.review_score IS NOT NULL THEN f.order_id END) AS reviewed_orders,
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY review_date DESC NULLS LAST, review_id) = 1),
+orders AS (
+  SELECT seller_id, strftime(order_date, '%Y-%m') AS month, order_id,
+         count(*) AS items, count(*) FILTER (WHERE is_delayed) AS late
+  FROM fact_sales WHERE seller_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2, 3)
+SELECT o.seller_id, o.month, CAST(sum(o.items) AS BIGINT) AS items, {rate('sum(o.late)', 'sum(o.items)')} AS late_rate,
+       count(l.review_score) AS reviewed_orders,
        {half_up('sum(l.review_score) * 100', 'count(l.review_score)')} AS avg_review_score
-FROM fact_sales f LEFT JOIN latest l ON f.order_id = l.order_id
-WHERE f.seller_id IS NOT NULL AND f.order_date IS NOT NULL
+FROM orders o LEFT JOIN latest l ON o.order_id = l.order_id
 GROUP BY 1, 2
 """,
     "fact_sales",
@@ -413,7 +415,7 @@ ANALYTICS_SQL["state_delivery_gap"] = STATE_DELIVERY_GAP_SQL
 REVIEW_AFTER_LATE_DELIVERY_SQL = with_silver(
     f"""
 , latest AS (
-  SELECT order_id, review_score FROM fact_reviews
+  SELECT order_id, review_score FROM fact_reviews WHERE review_score BETWEEN 1 AND 5
   QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY review_date DESC NULLS LAST, review_id) = 1),
 lateness AS (SELECT order_id, max(delivery_variance_days) AS late FROM fact_sales GROUP BY order_id),
 rows AS (

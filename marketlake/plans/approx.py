@@ -29,10 +29,12 @@ def build_approx_daily_unique_buyers(fact_sales: DataFrame, dim_customers: DataF
     sales = person_sales(fact_sales, dim_customers).select(
         F.to_date("order_date").alias("order_date"), "customer_unique_id", "order_id"
     )
-    daily = sales.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_unique_id", BUYERS_RSD).alias("_estimate"),
-        F.count_distinct("order_id").alias("orders"),
+    # Two aggregations: together, Spark would keep a sketch for every order.
+    estimates = sales.groupBy("order_date").agg(
+        F.approx_count_distinct("customer_unique_id", BUYERS_RSD).alias("_estimate")
     )
+    orders = sales.groupBy(F.col("order_date").alias("_day")).agg(F.count_distinct("order_id").alias("orders"))
+    daily = estimates.join(orders, F.col("order_date").eqNullSafe(F.col("_day"))).drop("_day")
     # One row per small day: bounded by the number of calendar days.
     small_days = daily.where(F.col("_estimate") <= EXACT_AT_MOST).select("order_date")
     exact = (

@@ -19,21 +19,21 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators.pairs import BLOCK_ITEMS, MAX_BLOCKS, pairs_within_groups
+from marketlake.operators.pairs import BLOCK_ITEMS, pairs_within_groups
 from marketlake.operators.ranking import attach_scalars
 from marketlake.plans.gold import plan_silver
 
 MIN_PAIR_ORDERS = 3
 
 
-def order_pairs(baskets: DataFrame, block_items: int = BLOCK_ITEMS, max_blocks: int = MAX_BLOCKS) -> DataFrame:
+def order_pairs(baskets: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """All unordered product pairs (product_a < product_b) within each order, skew-safe.
 
     ``baskets`` holds distinct (order_id, product_id) rows. An order with more
-    than ``block_items`` products is split into up to ``max_blocks`` blocks.
+    than ``block_items`` products is split into blocks of about that size.
     """
     return pairs_within_groups(
-        baskets, ["order_id"], "product_id", "product_a", "product_b", block_items=block_items, max_blocks=max_blocks
+        baskets, ["order_id"], "product_id", "product_a", "product_b", block_items=block_items
     )
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
@@ -51,6 +51,15 @@ from marketlake.sources.raw import read_raw
 SEED = 42
 
 
+def _stored(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The model as loaded from storage, without the training data that a fitted one holds on to."""
+    from marketlake.runtime import new_run_folder
+
+    folder = new_run_folder(spark, "models")
+    model.write().save(folder)
+    return PipelineModel.load(folder)
+
+
 def _positive_probability(col: str = "probability"):
     return vector_to_array(F.col(col))[1]
 
@@ -185,8 +194,11 @@ def review_text_pipeline() -> Pipeline:
 
 def build_review_low_score_classifier(order_reviews: DataFrame) -> DataFrame:
     """Probability that each held-out review (review_id ending in 0 or 1) is negative."""
-    rows = review_texts(order_reviews)
-    model = review_text_pipeline().fit(rows.where(~F.col("_test")))
+    from marketlake.runtime import shared_root
+
+    shared_root(order_reviews.sparkSession)
+    rows = review_texts(order_reviews).checkpoint(eager=True)
+    model = _stored(review_text_pipeline().fit(rows.where(~F.col("_test"))), order_reviews.sparkSession)
     scored = model.transform(rows.where(F.col("_test")))
     return scored.select("review_id", "order_id", _positive_probability().alias("negative_probability"))
 
@@ -243,7 +255,7 @@ def build_repurchase_propensity(fact_sales: DataFrame, dim_customers: DataFrame,
     """Chance that each person buys again within 180 days of the latest purchase.
 
     Training examples come from a cut-off 180 days before the last purchase in
-    the data: features use the orders before it, the label is whether the
+    the data: features use the orders and reviews before it, the label is whether the
     person ordered in the 180 days after it. The fitted model then scores
     every person's full history.
     """
@@ -257,7 +269,8 @@ def build_repurchase_propensity(fact_sales: DataFrame, dim_customers: DataFrame,
         schema = "customer_unique_id string, recency_days double, frequency double, repurchase_probability double"
         return fact_sales.sparkSession.createDataFrame([], schema)
     cutoff = F.lit(last).cast("timestamp_ntz") - F.expr(f"INTERVAL {REPURCHASE_DAYS} DAYS")
-    train = person_features(orders, cutoff).join(habits, "customer_unique_id", "left")
+    earlier = person_review_habits(fact_reviews.where(F.col("review_date") < cutoff), orders)
+    train = person_features(orders, cutoff).join(earlier, "customer_unique_id", "left")
     later = (
         orders.where((F.col("order_date") >= cutoff) & (F.col("order_date") < cutoff + F.expr(f"INTERVAL {REPURCHASE_DAYS} DAYS")))
         .select("customer_unique_id")
@@ -280,7 +293,7 @@ def build_repurchase_propensity(fact_sales: DataFrame, dim_customers: DataFrame,
         ]
     )
     fill = {"reviews": 0.0}
-    model = pipeline.fit(train.fillna(fill))
+    model = _stored(pipeline.fit(train.fillna(fill).checkpoint(eager=True)), fact_sales.sparkSession)
     return model.transform(current.fillna(fill)).select(
         "customer_unique_id", "recency_days", "frequency", _positive_probability().alias("repurchase_probability")
     )

@@ -1,6 +1,6 @@
 """Order-state and geography reports stated as plain SQL (DuckDB dialect), for cross-checking."""
 
-from marketlake.plans.gold_sql import half_up, rate
+from marketlake.plans.rounding_sql import half_up, rate
 from marketlake.plans.orders import LIFECYCLE_COLUMNS, ORDER_COLUMNS, STATUS_PRECEDENCE
 from marketlake.plans.silver_sql import FLOAT_RE, with_silver
 

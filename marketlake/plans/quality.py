@@ -184,7 +184,7 @@ def build_rejects(tables: dict[str, DataFrame]) -> DataFrame:
 def quarantine(spark: SparkSession, rejects: DataFrame, folder: str) -> DataFrame:
     """Write rejected rows below ``folder`` by table and reason; return counts read back."""
     rejects.write.mode("overwrite").partitionBy("silver_table", "reason").parquet(folder)
-    stored = spark.read.parquet(folder)
+    stored = spark.read.schema(rejects.schema).parquet(folder)  # no rejects leave no file to take a schema from
     return stored.groupBy("silver_table", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 

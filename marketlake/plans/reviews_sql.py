@@ -1,6 +1,6 @@
 """Review reports stated as plain SQL (DuckDB dialect), for cross-checking."""
 
-from marketlake.plans.gold_sql import half_up
+from marketlake.plans.rounding_sql import half_up
 from marketlake.plans.silver_sql import int_sql
 
 _SCORED = f"""

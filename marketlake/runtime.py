@@ -8,7 +8,6 @@ Only a local session without that setting gets a private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,7 +30,4 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared root for one run of one job."""
-    folder = f"{shared_root(spark)}/marketlake/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in folder or folder.startswith("file:"):
-        os.makedirs(folder.removeprefix("file:"), exist_ok=True)
-    return folder
+    return f"{shared_root(spark)}/marketlake/{purpose}/{uuid.uuid4().hex}"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pytest
-from conftest import assert_same_rows
+from comparisons import assert_same_rows
 
 from marketlake.plans import analytics
 from marketlake.plans.analytics_sql import ANALYTICS_SQL
@@ -75,3 +77,20 @@ def test_freight_by_lane_weight_skips_unusable_weights(spark):
     sellers = spark.createDataFrame([("s1", "RJ")], "seller_id string, seller_state string")
     got = [tuple(r) for r in analytics.build_freight_by_lane_weight(fact, customers, sellers, products).collect()]
     assert got == [("SP", "RJ", "light", 1, 10.0, 0.5, 20.0)]
+
+
+def test_review_reports_count_each_order_once(spark):
+    day = datetime.datetime(2022, 1, 5)
+    # Order a has three items and its newest review has no valid score.
+    sales = spark.createDataFrame(
+        [("a", "s", day, False, 1)] * 3 + [("b", "s", day, True, 1)],
+        "order_id string, seller_id string, order_date timestamp_ntz, is_delayed boolean, delivery_variance_days int",
+    )
+    reviews = spark.createDataFrame(
+        [("a", "r1", 1, day), ("b", "r2", 5, day)], "order_id string, review_id string, review_score int, review_date timestamp_ntz"
+    )
+    trend = analytics.build_seller_review_trend(sales, reviews).first()
+    assert (trend["items"], trend["late_rate"], trend["reviewed_orders"], trend["avg_review_score"]) == (4, 25.0, 2, 3.0)
+    broken = spark.createDataFrame([("a", "r3", 9, datetime.datetime(2022, 2, 1))], reviews.schema)
+    late = analytics.build_review_after_late_delivery(sales, reviews.union(broken)).first()
+    assert (late["reviewed_orders"], late["avg_review_score"]) == (2, 3.0)

@@ -111,7 +111,7 @@ def test_hot_order_is_split_exactly(spark):
     # Made-up baskets: one order with 300 products and a few small ones.
     rows = [("big", f"p{i:03d}") for i in range(300)] + [("s1", "p001"), ("s1", "p002"), ("s2", "p005")]
     df = spark.createDataFrame(rows, "order_id string, product_id string")
-    got = Counter((r.order_id, r.product_a, r.product_b) for r in baskets.order_pairs(df, block_items=16, max_blocks=8).collect())
+    got = Counter((r.order_id, r.product_a, r.product_b) for r in baskets.order_pairs(df, block_items=16).collect())
     expected = Counter()
     for o in ("big", "s1", "s2"):
         ps = sorted(p for oo, p in rows if oo == o)

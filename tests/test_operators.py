@@ -12,7 +12,7 @@ def test_pairs_within_groups_two_keys(spark):
     # Made-up groups: one large (g, 1) group that is split into blocks, small groups, a one-item group.
     rows = [("g", 1, i) for i in range(500)] + [("g", 2, 3), ("g", 2, 1), ("h", 1, 7), ("h", 1, 8), ("h", 1, 9), ("k", 1, 1)]
     df = spark.createDataFrame(rows, "g string, band int, item long")
-    got = Counter(tuple(r) for r in pairs_within_groups(df, ["g", "band"], "item", "a", "b", block_items=32, max_blocks=6).collect())
+    got = Counter(tuple(r) for r in pairs_within_groups(df, ["g", "band"], "item", "a", "b", block_items=32).collect())
     expected = Counter()
     for key in {(g, b) for g, b, _ in rows}:
         items = sorted(i for g, b, i in rows if (g, b) == key)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from comparisons import assert_same_rows
 
 from marketlake.plans import geography, orders
 from marketlake.plans.orders_geo_sql import ORDERS_GEO_SQL

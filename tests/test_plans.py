@@ -11,7 +11,7 @@ from __future__ import annotations
 import inspect
 
 import pytest
-from conftest import rows_of
+from comparisons import rows_of
 from pyspark.sql import DataFrame
 
 from marketlake.plans import analytics, approx, baskets, geography, gold, orders, quality, reviews, silver

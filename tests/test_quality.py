@@ -6,7 +6,7 @@ import re
 
 import pandas as pd
 import pytest
-from conftest import assert_same_rows
+from comparisons import assert_same_rows
 
 from marketlake.plans import quality
 from marketlake.plans.quality_sql import (
@@ -101,3 +101,8 @@ def test_normalize_is_idempotent(spark):
     assert cities["c1"] == ("são paulo", "SP")
     assert cities["c2"] == ("sao paulo", "SP")
     assert cities["c3"] == (None, None)
+
+
+def test_quarantine_without_rejects_is_empty(spark, tmp_path):
+    none = spark.createDataFrame([], "silver_table string, reason string, row string")
+    assert quality.quarantine(spark, none, str(tmp_path / "rejects")).count() == 0

@@ -7,7 +7,7 @@ import re
 
 import pandas as pd
 import pytest
-from conftest import assert_same_rows
+from comparisons import assert_same_rows
 
 from marketlake.plans import reviews
 from marketlake.plans.reviews_sql import REVIEW_KEYWORD_COUNTS_SQL, REVIEW_RESPONSE_TIME_SQL

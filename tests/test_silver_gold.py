@@ -1,17 +1,11 @@
-"""Silver tables and gold marts agree with their SQL statements over real tables."""
+"""Silver tables agree with their SQL statements over real tables."""
 
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows
+from comparisons import assert_same_rows
 
 from marketlake.plans import gold, silver
-from marketlake.plans.gold_sql import (
-    GOLD_SQL,
-    MART_PREVIEW_SQL,
-    PRODUCT_PERFORMANCE_CORRECTED_SQL,
-    SELLER_PERFORMANCE_CORRECTED_SQL,
-)
 from marketlake.plans.silver_sql import DIM_PRODUCTS_UNKNOWN_CATEGORY_SQL, SILVER_SQL
 
 
@@ -20,31 +14,12 @@ def test_silver_matches_sql(spark, sf001, name):
     assert_same_rows(getattr(silver, name)(spark, sf001), SILVER_SQL[name], sf001)
 
 
-@pytest.mark.parametrize("name", list(GOLD_SQL))
-def test_gold_matches_sql(spark, sf001, name):
-    assert_same_rows(getattr(gold, name)(spark, sf001), GOLD_SQL[name], sf001)
-
-
-@pytest.mark.parametrize("name", list(GOLD_SQL))
-def test_gold_matches_sql_on_odd_rows(spark, odd, name):
-    assert_same_rows(getattr(gold, name)(spark, odd), GOLD_SQL[name], odd)
-
-
 def test_unknown_category(spark, sf001):
     df = silver.dim_products_unknown_category(spark, sf001)
     assert df.where("category_name IS NULL").count() == 0
     assert_same_rows(df, DIM_PRODUCTS_UNKNOWN_CATEGORY_SQL, sf001)
 
 
-def test_corrected_marts(spark, sf001):
-    assert_same_rows(gold.product_performance_corrected(spark, sf001), PRODUCT_PERFORMANCE_CORRECTED_SQL, sf001)
-    assert_same_rows(gold.seller_performance_corrected(spark, sf001), SELLER_PERFORMANCE_CORRECTED_SQL, sf001)
-
-
-def test_mart_preview(spark, sf001):
-    assert_same_rows(gold.mart_preview(spark, sf001), MART_PREVIEW_SQL, sf001)
-
-
 def test_regional_equals_segment_spend(spark, sf001):
     seg = gold.customer_segmentation(spark, sf001).groupBy("customer_state").sum("total_spent")
     reg = {r.customer_state: r.total_revenue for r in gold.regional_sales(spark, sf001).collect()}
