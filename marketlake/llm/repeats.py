@@ -18,6 +18,8 @@ They are compared by the hashes of their single windows, spread over all tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +81,11 @@ def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch.column("bytes"):
@@ -118,40 +125,65 @@ def repeated_starts(parts: list[bytes]) -> list[np.ndarray]:
     return [repeats[a:b] - start for start, a, b in zip(bounds, *(np.searchsorted(repeats, x) for x in (bounds[:-1], bounds[1:])), strict=False)]
 
 
+def _longest_shared(strings: list[bytes]) -> list[int]:
+    """For each string the longest prefix that it shares with another one; sorted neighbours share most."""
+    order = sorted(range(len(strings)), key=strings.__getitem__)
+    longest = [0] * len(strings)
+    for i, j in pairwise(order):
+        n = min(len(strings[i]), len(strings[j]))
+        differing = int.from_bytes(strings[i][:n], "big") ^ int.from_bytes(strings[j][:n], "big")
+        shared = n - (differing.bit_length() + 7) // 8
+        longest[i], longest[j] = max(longest[i], shared), max(longest[j], shared)
+    return longest
+
+
+def shared_ranges(anchor: int, parts: list[bytes]) -> list[tuple[int, int]]:
+    """For each part the range that can hold windows in common with another part of the anchor.
+
+    A common window reaches no further to either side of the anchor than the
+    longest agreement there, so most parts shrink and many have no room left.
+    """
+    places = []
+    for part in parts:
+        # The last window's leftmost place with this hash is the anchor's.
+        found = np.flatnonzero(_anchor_hashes(part).view(np.int64) == anchor)
+        places.append(int(found[np.searchsorted(found, len(part) - WINDOW)]))
+    left = _longest_shared([part[:place][::-1] for part, place in zip(parts, places, strict=True)])
+    right = _longest_shared([part[place + ANCHOR :] for part, place in zip(parts, places, strict=True)])
+    return [(place - a, place + ANCHOR + b) for place, a, b in zip(places, left, right, strict=True)]
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows ordered by anchor and age; whole anchors are gathered up to about ``SHARD_BYTES``."""
     held: list[tuple[int, int, int, int, bytes]] = []
-    size = 0
 
     def flush() -> pa.RecordBatch:
-        held.sort(key=lambda row: row[1:4])
         out = []
-        for (_, doc_id, version, first, _), starts in zip(held, repeated_starts([row[4] for row in held]), strict=True):
+        held.sort(key=lambda row: row[1:4])
+        for (_, doc_id, version, first, _), starts in zip(held, repeated_starts([row[4] for row in held]) if held else [], strict=True):
             for run in np.split(starts, np.flatnonzero(np.diff(starts) > 1) + 1) if len(starts) else []:
                 out.append((doc_id, version, first + int(run[0]), first + int(run[-1])))
         types = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
         columns = zip(*out, strict=True) if out else [[]] * 4
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [*_DOC, "first", "last"])
 
-    for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            if size >= SHARD_BYTES and row[0] != held[-1][0]:
-                yield flush()
-                held.clear()
-                size = 0
-            held.append(row)
-            size += len(row[4])
-    if held:
-        yield flush()
+    for anchor, rows in groupby(_rows(batches), key=itemgetter(0)):
+        group = list(rows)  # at most ``COMMON``
+        for (*name, first, part), (start, end) in zip(group, shared_ranges(anchor, [row[4] for row in group]), strict=True):
+            if end - start >= WINDOW:
+                held.append((*name, first + start, part[start:end]))
+        if sum(len(row[4]) for row in held) >= SHARD_BYTES:
+            yield flush()
+            held.clear()
+    yield flush()
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, doc_id, version, first, part in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            n = len(part) - WINDOW + 1
-            digests = [xxhash.xxh128_digest(part[at : at + WINDOW]) for at in range(n)]
-            columns = [pa.array(digests), np.full(n, doc_id), np.full(n, version, np.int32), np.arange(first, first + n, dtype=np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", *_DOC, "first"])
+    for _, doc_id, version, first, part in _rows(batches):
+        n = len(part) - WINDOW + 1
+        digests = [xxhash.xxh128_digest(part[at : at + WINDOW]) for at in range(n)]
+        columns = [pa.array(digests), np.full(n, doc_id), np.full(n, version, np.int32), np.arange(first, first + n, dtype=np.int32)]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", *_DOC, "first"])
 
 
 def find_repeats(texts: DataFrame, folder: str) -> DataFrame:
