@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.measures import percent, ratio
 from marketlake.functions.parse import parse_timestamp
 from marketlake.operators.dedup import keep_first
-from marketlake.operators.upsert import merge_keep_first, read_table
+from marketlake.operators.upsert import read_current, store_batch
 from marketlake.sources.raw import RAW_COLUMNS, read_raw
 
 ORDER_COLUMNS = RAW_COLUMNS["order_headers"]
@@ -55,29 +55,24 @@ def order_latest_state(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Incremental upsert
 
-MERGE_BUCKETS = 64
-
-
 def current_row_order() -> list:
     """The order that picks an order's current row (see :func:`current_order_rows`)."""
     return [(lifecycle_filled(), True), (status_rank(F.col("order_status")), True)]
 
 
-def merge_order_batch(spark: SparkSession, target_path: str, batch: DataFrame, buckets: int = MERGE_BUCKETS) -> DataFrame:
-    """Upsert a batch of order rows into the current-order table at ``target_path``.
+def merge_order_batch(target_path: str, batch: DataFrame, number: int) -> None:
+    """Upsert batch ``number`` of order rows into the current-order table at ``target_path``.
 
-    Unseen orders are inserted and a stored row is replaced when the incoming
-    row is more advanced. Only the hash buckets the batch touches are read and
-    rewritten, so the cost follows the batch, not the table; merging a batch
-    twice changes nothing. Returns the rewritten buckets' rows.
+    Unseen orders are inserted and a stored row gives way when the incoming
+    row is more advanced. Merging the latest batch again changes nothing.
     """
     rows = batch.select(*ORDER_COLUMNS).where(F.col("order_id").isNotNull())
-    return merge_keep_first(spark, target_path, rows, ["order_id"], current_row_order(), buckets)
+    store_batch(rows, target_path, number, ["order_id"], current_row_order())
 
 
 def read_order_table(spark: SparkSession, target_path: str) -> DataFrame:
-    """The merged order table without its bucket column."""
-    return read_table(spark, target_path, ORDER_COLUMNS)
+    """The current row of every order merged so far."""
+    return read_current(spark, target_path, ["order_id"], current_row_order())
 
 
 # ---------------------------------------------------------------------------

@@ -5,7 +5,11 @@ from __future__ import annotations
 import itertools
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from marketlake.operators.pairs import pairs_within_groups
+from marketlake.operators.upsert import last_snapshot, read_current, store_batch
 
 
 def test_pairs_within_groups_two_keys(spark):
@@ -20,29 +24,33 @@ def test_pairs_within_groups_two_keys(spark):
     assert got == expected
 
 
-def test_merge_by_day_rewrites_only_touched_days_and_replays_cleanly(spark, tmp_path):
-    import datetime as dt
-    import os
-
-    from pyspark.sql import functions as F
-
-    from marketlake.operators.upsert import merge_keep_first, read_table
-
-    path = str(tmp_path / "day_orders")
-    schema = "order_date date, order_id string, items long"
-    day1, day2 = dt.date(2021, 1, 1), dt.date(2021, 1, 2)
-
-    def merge(rows):
-        batch = spark.createDataFrame(rows, schema)
-        merge_keep_first(spark, path, batch, ["order_date", "order_id"], [(F.col("items"), True)], partition=F.unix_date("order_date"))
-
-    # Made-up running totals: two days, then an update that touches day 1 only.
-    merge([(day1, "a", 1), (day1, "b", 2), (day2, "c", 5)])
-    day2_folder = os.path.join(path, f"bucket={(day2 - dt.date(1970, 1, 1)).days}")
-    before = sorted(os.listdir(day2_folder))
-    update = [(day1, "a", 3), (day1, "d", 1)]
-    merge(update)
-    merge(update)
-    assert sorted(os.listdir(day2_folder)) == before
-    got = sorted(tuple(r) for r in read_table(spark, path, ["order_date", "order_id", "items"]).collect())
-    assert got == [(day1, "a", 3), (day1, "b", 2), (day1, "d", 1), (day2, "c", 5)]
+def _values_of(spark, path):
+    return {r["key"]: r["value"] for r in read_current(spark, path, ["key"], [(F.col("version"), True)]).collect()}
+
+
+def test_upsert_survives_replays_stops_and_snapshots(spark, tmp_path):
+    path = str(tmp_path / "table")
+    schema = "key string, version long, value string"
+
+    def store(number, rows):
+        store_batch(spark.createDataFrame(rows, schema), path, number, ["key"], [(F.col("version"), True)], snapshot_every=2)
+
+    # Made-up versions of four keys, one of them null.
+    store(0, [("a", 1, "x"), ("b", 2, "x"), (None, 1, "x")])
+    # A stop after the old files of batch 1 are gone and before the new ones are there.
+    spark.createDataFrame([], schema).write.parquet(f"{path}/batches/batch_number=1")
+    assert _values_of(spark, path) == {None: "x", "a": "x", "b": "x"}
+    second = [("a", 2, "y"), ("b", 1, "y"), ("c", 1, None)]
+    for _ in range(2):  # the second call replays a batch that its snapshot already covers
+        store(1, second)
+        assert last_snapshot(spark, path) == 1
+        assert _values_of(spark, path) == {None: "x", "a": "y", "b": "x", "c": None}
+    # A half-written snapshot without its closing entry is not read.
+    spark.createDataFrame([("z", 9, "z")], schema).write.parquet(f"{path}/snapshots/3")
+    store(2, [("a", 3, "z")])
+    assert _values_of(spark, path) == {None: "x", "a": "z", "b": "x", "c": None}
+    store(3, [("b", 3, "z")])
+    assert last_snapshot(spark, path) == 3
+    assert _values_of(spark, path) == {None: "x", "a": "z", "b": "z", "c": None}
+    with pytest.raises(ValueError, match="older than the snapshot"):
+        store(0, second)
