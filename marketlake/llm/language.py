@@ -128,24 +128,30 @@ class LanguageModel:
         self.languages, self.vocabulary = languages, vocabulary
         smoothed = counts + 0.1
         self.weights = smoothed / smoothed.sum(axis=0)
-        self.known: dict[str, np.ndarray] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # rows of ``scores``
+        self.scores = np.empty((0, len(self.languages)))
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}}
+        return self.__dict__ | {"known": {}, "scores": self.scores[:0].copy()}
 
     def predict(self, texts: Sequence[str | None]) -> list[tuple[str, float]]:
         """(language, probability) of each text; ``und`` and 0 for a text without letters."""
         counted = [Counter(words_of(text)) for text in texts]
         if len(self.known) > WORDS_KEPT:
-            self.known.clear()
+            self._forget()
         new = list({word for words in counted for word in words} - self.known.keys())
-        self.known.update(zip(new, word_scores(new, self.weights, self.vocabulary), strict=True))
+        self.scores = np.concatenate([self.scores, word_scores(new, self.weights, self.vocabulary)])
+        self.known.update(zip(new, range(len(self.known), len(self.scores)), strict=True))
         out = []
         for words in counted:
             if not words or not self.languages:
                 out.append(("und", 0.0))
                 continue
-            total = np.fromiter(words.values(), float) @ np.array([self.known[word] for word in words])
+            rows = np.fromiter(map(self.known.__getitem__, words), int, len(words))
+            total = np.fromiter(words.values(), float, len(words)) @ self.scores[rows]
             best = int(total.argmax())
             out.append((self.languages[best], float(1 / np.exp(total - total[best]).sum())))
         return out
