@@ -257,14 +257,17 @@ REFERENCES = [
 
 
 def build_orphan_count(referring: DataFrame, ref: str, target: DataFrame, key: str, relation: str) -> DataFrame:
-    """Non-NULL references and those matching no target value (exact text)."""
-    refs = referring.select(F.col(ref).alias("_ref")).where(F.col("_ref").isNotNull())
+    """Non-NULL references and those matching no target value (exact text).
+
+    References are counted per value before the join, so a frequent one is a single row there.
+    """
+    refs = referring.where(F.col(ref).isNotNull()).groupBy(F.col(ref).alias("_ref")).agg(F.count(F.lit(1)).alias("_n"))
     keys = target.select(F.col(key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct().withColumn("_hit", F.lit(True))
     joined = refs.join(keys, "_ref", "left")
     return joined.agg(
         F.lit(relation).alias("relation"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("_hit").isNull()).alias("orphan_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_hit").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
     )
 
 

@@ -106,3 +106,12 @@ def test_normalize_is_idempotent(spark):
 def test_quarantine_without_rejects_is_empty(spark, tmp_path):
     none = spark.createDataFrame([], "silver_table string, reason string, row string")
     assert quality.quarantine(spark, none, str(tmp_path / "rejects")).count() == 0
+
+
+def test_orphans_count_every_row_of_a_frequent_reference(spark):
+    # Made-up references: one known value and one unknown value repeated, and a null.
+    rows = spark.createDataFrame([("s1",)] * 50 + [("s9",)] * 20 + [(None,)], "seller_id string")
+    sellers = spark.createDataFrame([("s1",), ("s1",), ("s2",), (None,)], "seller_id string")
+    count = lambda referring: [tuple(r) for r in quality.build_orphan_count(referring, "seller_id", sellers, "seller_id", "r").collect()]
+    assert count(rows) == [("r", 70, 20)]
+    assert count(rows.limit(0)) == [("r", 0, 0)]
