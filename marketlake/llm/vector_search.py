@@ -8,12 +8,14 @@ candidates are ranked by their cosine on the original vectors.
 
 The radius is the one that held nearly all true neighbours in the sample. If
 vectors have no structure, it is wide and probing visits much of the index.
+Queries far from all others find too few vectors within it. They are searched
+again with a radius of all bits, which compares them with every vector.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +91,8 @@ class MultiIndex:
 
     def within_radius(self, codes: np.ndarray) -> np.ndarray:
         """For each query code, which vectors' codes lie within the radius."""
+        if self.coder.radius >= BITS:
+            return np.ones((len(codes), len(self.codes)), bool)
         reached = np.zeros((len(codes), len(self.codes)), bool)
         for part, (values, bucket) in zip(self._parts(codes), self.tables, strict=True):
             near = np.bitwise_count(part[:, None] ^ values) <= self.coder.radius // PARTS
@@ -121,8 +125,9 @@ def nearest_neighbours(
 
     Vectors that are null, zero, of another length than most, or hold nulls or
     non-finite numbers take no part, nor do rows without a key. Of queries
-    with the same key one counts. Queries are stored below ``folder`` and read
-    block by block by every task, so neither side is ever held whole.
+    with the same key one counts. A query gets fewer than ``count`` rows only
+    if there are fewer other vectors. Queries are stored below ``folder`` and
+    read block by block by every task, so neither side is ever held whole.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
@@ -141,38 +146,51 @@ def nearest_neighbours(
     right_length = F.size("vector") == length
     usable(queries).where(right_length).dropDuplicates(["vec_id"]).write.parquet(f"{folder}/queries")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            ids, points = (np.concatenate(part) for part in zip(*map(_arrays, held), strict=True))
-            tables = MultiIndex(ids, points, coder)
-            system, path = fs.FileSystem.from_uri(f"{folder}/queries")
-            for block in ds.dataset(path, filesystem=system, format="parquet").to_batches(batch_size=QUERY_ROWS):
-                if block.num_rows:
-                    found = list(tables.nearest(*_arrays(block), count))
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]), pa.int64()),
-                            pa.array(np.concatenate([i for _, i, _ in found]), pa.int64()),
-                            pa.array(np.concatenate([s for _, _, s in found])),
-                        ],
-                        ["query_id", "vec_id", "score"],
-                    )
-
-        for batch in batches:
-            if batch.num_rows:
-                held.append(batch)
-            if sum(b.num_rows for b in held) >= BLOCK_ROWS:
+    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")  # a few rows per task and query
+
+    def search(asked: str, coder: Coder) -> DataFrame:
+        """The nearest vectors within the coder's radius of the queries stored in ``asked``."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[pa.RecordBatch] = []
+
+            def flush() -> Iterator[pa.RecordBatch]:
+                ids, points = (np.concatenate(part) for part in zip(*map(_arrays, held), strict=True))
+                tables = MultiIndex(ids, points, coder)
+                system, path = fs.FileSystem.from_uri(asked)
+                for block in ds.dataset(path, filesystem=system, format="parquet").to_batches(batch_size=QUERY_ROWS):
+                    if block.num_rows:
+                        found = list(tables.nearest(*_arrays(block), count))
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                pa.array(np.repeat([q for q, _, _ in found], [len(i) for _, i, _ in found]), pa.int64()),
+                                pa.array(np.concatenate([i for _, i, _ in found]), pa.int64()),
+                                pa.array(np.concatenate([s for _, _, s in found])),
+                            ],
+                            ["query_id", "vec_id", "score"],
+                        )
+
+            for batch in batches:
+                if batch.num_rows:
+                    held.append(batch)
+                if sum(b.num_rows for b in held) >= BLOCK_ROWS:
+                    yield from flush()
+                    held = []
+            if held:
                 yield from flush()
-                held = []
-        if held:
-            yield from flush()
 
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")  # a few rows per task and query
-    found = index.where(right_length).mapInArrow(search, schema)
-    ranked = found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= count)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+        ranked = index.where(right_length).mapInArrow(run, schema).withColumn("rank", F.row_number().over(nearest))
+        return ranked.where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+
+    spark = vectors.sparkSession
+    search(f"{folder}/queries", coder).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    served = found.where(F.col("rank") == count).select("query_id")
+    stored = spark.read.parquet(f"{folder}/queries")
+    stored.join(served, F.col("vec_id") == F.col("query_id"), "left_anti").write.parquet(f"{folder}/short_queries")
+    if spark.read.parquet(f"{folder}/short_queries").isEmpty():
+        return found
+    return found.join(served, "query_id", "left_semi").union(search(f"{folder}/short_queries", replace(coder, radius=BITS)))
 
 
 def embedding_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
