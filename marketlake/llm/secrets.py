@@ -39,8 +39,16 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", shortest=20),
     Rule("hex", r"[0-9a-f]+", shortest=24),
 )
+# A private key runs to its END line. If another key begins before that, or nothing ends it, it runs over the lines
+# that can belong to it: long runs of base64 and directly following lines of nothing else. Line breaks may be escaped.
+# Possessive repeats keep Java's matcher from recursing, which long keys would overflow.
+_TO_END = r"(?:[^-]++|-(?!----(?:BEGIN|END)\x20))*+-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----"
+_KEY_LINES = (
+    r"(?:(?:\\[rn]|\s)*+(?:(?:Proc-Type|DEK-Info):[^\r\n\\]*+|[A-Za-z0-9+/=]{20,}+)"
+    r"|(?:\r?\n|(?:\\r)?\\n)[\x20\t]*+[A-Za-z0-9+/=]++(?![^\r\n\\\"']))*+"
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_TO_END}|{_KEY_LINES})"),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
     Rule("url_login", r"\b[a-z][a-z0-9+.-]{1,15}://[^\s/:@]+:[^\s/:@]+@"),
 )
