@@ -26,7 +26,6 @@ from marketlake.llm.quality import fold
 from marketlake.sources.raw import read_raw
 
 WORD_CHARS = 40
-PIECE_CHARS = 8  # longer pieces of the vocabulary are not used
 UNKNOWN = 1e-7  # probability of a character that no piece covers
 FOLDS, HELD_OUT = 4, 2
 START = "▁"  # stands for the space before a word in the vocabulary
@@ -50,10 +49,10 @@ def words_of(text: str | None) -> list[str]:
 
 @lru_cache(maxsize=2)
 def piece_numbers(path: str) -> dict[str, int]:
-    """The vocabulary's pieces of up to ``PIECE_CHARS`` characters, numbered from 0."""
+    """The vocabulary's pieces, numbered from 0."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()) if not model.is_byte(i) and not model.is_control(i))
-    return {piece: i for i, piece in enumerate(p for p in pieces if len(p) <= PIECE_CHARS)}
+    return {piece: i for i, piece in enumerate(pieces)}
 
 
 class PieceLookup:
@@ -61,10 +60,11 @@ class PieceLookup:
 
     def __init__(self, path: str):
         pieces = piece_numbers(path)
-        codes = self._codes(list(pieces), PIECE_CHARS)
         hashes = np.zeros(len(pieces), np.uint64)
         lengths = np.array([len(p) for p in pieces])
-        for at in range(PIECE_CHARS):
+        self.longest = int(lengths.max())
+        codes = self._codes(list(pieces), self.longest)
+        for at in range(self.longest):
             hashes = np.where(lengths > at, self._step(hashes, codes[:, at]), hashes)
         order = np.argsort(hashes)
         self.hashes, self.numbers = hashes[order], np.arange(len(pieces))[order]
@@ -86,7 +86,7 @@ class PieceLookup:
         running: list[np.ndarray] = []  # hashes of what starts at each earlier character
         for end in range(1, width + 1):
             running.append(np.zeros(len(words), np.uint64))
-            running = running[-PIECE_CHARS:]
+            running = running[-self.longest :]
             running = [self._step(h, codes[:, end - 1]) for h in running]
             for length, hashes in enumerate(reversed(running), 1):
                 rows = np.flatnonzero(self.possible[hashes >> np.uint64(45)])
