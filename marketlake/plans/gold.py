@@ -116,18 +116,21 @@ def build_product_performance(fact_sales: DataFrame, dim_products: DataFrame, fa
 
     Reviews are attached first: the sales fact comes out of the header-item
     join already partitioned by order_id, so the review join reuses that
-    partitioning and only the product join moves the sales rows.
+    partitioning. Sales are then added up per product before they meet the
+    dimension, so the rows of a very popular product never meet in one task.
     """
     weighted = _with_review_weight(fact_sales.select("order_id", "product_id", "price"), fact_reviews)
-    sales = weighted.join(
-        dim_products.select("product_id", "category_name").where(F.col("category_name").isNotNull()),
-        "product_id",
-        "inner",
-    )
     w = F.col("_w")
-    agg = sales.groupBy("category_name").agg(
-        F.sum(w).alias("units_sold"),
-        F.sum(F.col("price") * w).alias("_sales"),
+    per_product = weighted.groupBy("product_id").agg(
+        F.sum(w).alias("_units"),
+        F.sum(F.col("price") * w).alias("_price"),
+        F.sum("_score_sum").alias("_score_sum"),
+        F.sum("_score_count").alias("_score_count"),
+    )
+    named = dim_products.select("product_id", "category_name").where(F.col("category_name").isNotNull())
+    agg = per_product.join(named, "product_id", "inner").groupBy("category_name").agg(
+        F.sum("_units").alias("units_sold"),
+        F.sum("_price").alias("_sales"),
         F.sum("_score_sum").alias("_ss"),
         F.sum("_score_count").alias("_sc"),
     )
@@ -198,20 +201,22 @@ def build_customer_segmentation(fact_sales: DataFrame, dim_customers: DataFrame)
 
 
 def build_seller_performance(fact_sales: DataFrame, dim_sellers: DataFrame, fact_reviews: DataFrame) -> DataFrame:
-    """Seller scorecard with the review fan-out (a sale once per review of its order) and truncated means."""
+    """Seller scorecard with the review fan-out (a sale once per review of its order) and truncated means.
+
+    Sales are added up per seller before they meet the dimension, so those of
+    a very large seller never meet in one task.
+    """
     sales = fact_sales.select(
         "order_id", "seller_id", "price", "freight_value", delivery_days().alias("_days"), "is_delayed"
     )
     # Reviews first, on the order_id partitioning the sales fact already has.
-    weighted = _with_review_weight(sales, fact_reviews).join(
-        dim_sellers.select("seller_id", "seller_state"), "seller_id", "inner"
-    )
+    weighted = _with_review_weight(sales, fact_reviews)
     w = F.col("_w")
 
     def wsum(c: Column) -> Column:
         return F.sum(F.when(c.isNotNull(), w))
 
-    agg = weighted.groupBy("seller_id", "seller_state").agg(
+    agg = weighted.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.sum(F.col("price") * w).alias("_revenue"),
         F.sum(F.col("freight_value") * w).alias("_freight"),
@@ -223,7 +228,7 @@ def build_seller_performance(fact_sales: DataFrame, dim_sellers: DataFrame, fact
         F.sum("_score_sum").alias("_ss"),
         F.sum("_score_count").alias("_sc"),
     )
-    return agg.select(
+    return agg.join(dim_sellers.select("seller_id", "seller_state"), "seller_id", "inner").select(
         "seller_id",
         "seller_state",
         "total_orders",
@@ -316,10 +321,10 @@ def build_seller_performance_corrected(
     """Seller scorecard with one review per order and fractional means."""
     sales = fact_sales.select(
         "order_id", "seller_id", "price", "freight_value", delivery_days().alias("_days"), "is_delayed"
-    ).join(dim_sellers.select("seller_id", "seller_state"), "seller_id", "inner")
+    )
     review = latest_review_per_order(fact_reviews).select("order_id", "review_score")
     joined = sales.join(review, "order_id", "left")
-    return joined.groupBy("seller_id", "seller_state").agg(
+    scores = joined.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
         total("price").alias("total_revenue"),
         mean("freight_value").alias("avg_freight_cost"),
@@ -327,6 +332,8 @@ def build_seller_performance_corrected(
         flag_rate("is_delayed").alias("late_delivery_rate"),
         fractional_mean("review_score").alias("avg_review_score"),
     )
+    states = dim_sellers.select("seller_id", "seller_state")
+    return states.join(scores, "seller_id", "inner")
 
 
 def build_gold(silver_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -348,6 +355,16 @@ def build_gold(silver_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 # Jobs over a raw folder: silver is planned in the same query, never written.
 
 
+def _splittable(dimension: DataFrame) -> DataFrame:
+    """``dimension`` dealt out evenly, so that a join on its key shuffles both sides itself.
+
+    The aggregation that builds a dimension leaves it partitioned by key. A
+    join would reuse that, and then adaptive execution could not split the
+    sales of a product or seller that holds a large share of all rows.
+    """
+    return dimension.hint("rebalance")
+
+
 class _Silver:
     """Lazily planned silver tables over a raw folder."""
 
@@ -363,15 +380,15 @@ class _Silver:
 
     @property
     def dim_products(self) -> DataFrame:
-        return silver.build_dim_products(self.raw("products"), self.raw("category_translation"))
+        return _splittable(silver.build_dim_products(self.raw("products"), self.raw("category_translation")))
 
     @property
     def dim_customers(self) -> DataFrame:
-        return silver.build_dim_customers(self.raw("customers"))
+        return _splittable(silver.build_dim_customers(self.raw("customers")))
 
     @property
     def dim_sellers(self) -> DataFrame:
-        return silver.build_dim_sellers(self.raw("sellers"))
+        return _splittable(silver.build_dim_sellers(self.raw("sellers")))
 
     @property
     def fact_reviews(self) -> DataFrame:

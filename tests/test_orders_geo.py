@@ -47,8 +47,8 @@ def test_incremental_merge_equals_batch_state(spark, sf001, tmp_path):
     target = str(tmp_path / "orders")
     first = raw.where("order_status IS NULL OR order_status <> 'delivered'")
     second = raw.where("order_status = 'delivered'")
-    for batch in (first, second, second):
-        orders.merge_order_batch(spark, target, batch, buckets=8)
+    for number, batch in ((0, first), (1, second), (1, second)):
+        orders.merge_order_batch(target, batch, number)
     merged = sorted(orders.read_order_table(spark, target).collect())
     assert merged == sorted(orders.current_order_rows(raw).collect())
 
