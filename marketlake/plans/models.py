@@ -163,11 +163,11 @@ def late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
 TEST_SUFFIXES = ("0", "1")
 
 
-def review_texts(order_reviews: DataFrame) -> DataFrame:
+def review_texts(reviews: DataFrame) -> DataFrame:
     """Distinct reviews with a comment and a 1-5 score, labelled negative at 1 or 2."""
     score = parse_int("review_score")
     return (
-        order_reviews.distinct()
+        reviews.distinct()
         .where(F.col("review_comment_message").isNotNull())
         .withColumn("_score", score)
         .where(F.col("_score").between(1, 5))
@@ -192,20 +192,28 @@ def review_text_pipeline() -> Pipeline:
     )
 
 
-def build_review_low_score_classifier(order_reviews: DataFrame) -> DataFrame:
-    """Probability that each held-out review (review_id ending in 0 or 1) is negative."""
+def build_review_low_score_classifier(reviews: DataFrame) -> DataFrame:
+    """Probability that each held-out review (review_id ending in 0 or 1) is negative, from its comment alone.
+
+    If the other reviews are all negative, all positive or missing, there is
+    nothing to learn from words. Every held-out review then gets their share
+    of negative ones, counted as if there were one more of either kind.
+    """
     from marketlake.runtime import shared_root
 
-    shared_root(order_reviews.sparkSession)
-    rows = review_texts(order_reviews).checkpoint(eager=True)
-    model = _stored(review_text_pipeline().fit(rows.where(~F.col("_test"))), order_reviews.sparkSession)
-    scored = model.transform(rows.where(F.col("_test")))
+    shared_root(reviews.sparkSession)
+    rows = review_texts(reviews).checkpoint(eager=True)
+    training, held_out = rows.where(~F.col("_test")), rows.where(F.col("_test"))
+    size, negative = training.agg(F.count(F.lit(1)), F.count_if(F.col("label") == 1)).first()
+    if negative in (0, size):
+        return held_out.select("review_id", "order_id", F.lit((negative + 1) / (size + 2)).alias("negative_probability"))
+    scored = _stored(review_text_pipeline().fit(training), reviews.sparkSession).transform(held_out)
     return scored.select("review_id", "order_id", _positive_probability().alias("negative_probability"))
 
 
 def review_low_score_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Negative-review probabilities for the held-out reviews."""
-    return build_review_low_score_classifier(read_raw(spark, source_dir, "order_reviews"))
+    return build_review_low_score_classifier(read_raw(spark, source_dir, "followup_reviews"))
 
 
 # ---------------------------------------------------------------------------

@@ -323,7 +323,7 @@ def _misfits(level: Column, kind: str) -> Column:
 def build_schema_profile(df: DataFrame, table: str) -> DataFrame:
     """Narrowest type all non-NULL values of each column fit, in one pass over the table."""
     aggs, entries = [], []
-    levels = df.select(*[_narrowest_level(F.col(column)).alias(f"_l{i}") for i, column in enumerate(df.columns)])
+    levels = df.select(*[_narrowest_level(F.col(f"`{column}`")).alias(f"_l{i}") for i, column in enumerate(df.columns)])
     for i, column in enumerate(df.columns):
         level = F.col(f"_l{i}")
         aggs.append(F.count(level).alias(f"nn{i}"))

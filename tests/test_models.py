@@ -31,9 +31,21 @@ def test_late_delivery_auc(spark, sf001):
 
 def test_review_classifier_scores_every_held_out_review(spark, sf001):
     scored = models.review_low_score_classifier(spark, sf001)
-    texts = models.review_texts(read_raw(spark, sf001, "order_reviews")).where("_test")
+    texts = models.review_texts(read_raw(spark, sf001, "followup_reviews")).where("_test")
     assert scored.count() == texts.count()
-    assert scored.where("negative_probability < 0 OR negative_probability > 1").count() == 0
+    assert scored.where("negative_probability BETWEEN 0 AND 1").count() == scored.count()
+    labels = texts.select("review_id", "label")
+    assert _auc(scored.join(labels, "review_id"), "negative_probability", "label") >= 0.75
+
+
+@pytest.mark.parametrize(("kept", "probability"), [("false", 0.5), ("review_score = '5'", None), ("review_score = '1'", None)])
+def test_review_classifier_without_both_kinds_of_reviews(spark, sf001, kept, probability):
+    reviews = read_raw(spark, sf001, "followup_reviews")
+    held_out = F.substring("review_id", -1, 1).isin(*models.TEST_SUFFIXES)
+    scored = models.build_review_low_score_classifier(reviews.where(held_out | F.expr(kept)))
+    values = [r[0] for r in scored.select("negative_probability").distinct().collect()]
+    assert scored.count() == models.review_texts(reviews).where("_test").count() and len(values) == 1
+    assert values[0] == probability if probability else (values[0] < 0.1) == ("5" in kept)
 
 
 def test_review_classifier_learns_from_text(spark):
