@@ -2,7 +2,7 @@
 
 A new load of orders touches few days, so it is not worth building everything
 again. The sales of each load are stored in a folder of their own, by purchase
-day. Then only the days that the load touches are summed up again, over the
+month. Then only the days that the load touches are summed up again, over the
 sales of all loads, and take the place of their earlier rows in the mart. All
 other days stay as they are. Delivering the same load again replaces its own
 rows by equal ones.
@@ -18,7 +18,7 @@ from marketlake.plans.gold import build_sales_overview
 from marketlake.plans.silver import build_fact_sales
 from marketlake.sinks.parquet import write_table
 
-LOAD, DAY = "load_number", "purchase_day"
+LOAD, MONTH = "load_number", "purchase_month"
 
 
 def newest_load_first() -> list:
@@ -26,9 +26,8 @@ def newest_load_first() -> list:
 
 
 def read_sales(spark: SparkSession, root: str) -> DataFrame | None:
-    """Sales of all loads with their load number and purchase day, or None while there are none."""
-    sales = read_if_written(spark, f"{root}/fact_sales")
-    return None if sales is None else sales.withColumn(DAY, F.col(DAY).cast("date"))
+    """Sales of all loads with their load number and purchase month, or None while there are none."""
+    return read_if_written(spark, f"{root}/fact_sales")
 
 
 def read_daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -44,16 +43,18 @@ def add_sales_load(order_headers: DataFrame, order_items: DataFrame, root: str,
     the null day.
     """
     spark = order_headers.sparkSession
-    sales = build_fact_sales(order_headers, order_items).withColumn(DAY, F.to_date("order_date"))
-    # Few files per day, but more than one for a day with very many sales.
-    write_table(sales.hint("rebalance", DAY), f"{root}/fact_sales/{LOAD}={number}", [DAY])
+    sales = build_fact_sales(order_headers, order_items).withColumn(MONTH, F.date_format("order_date", "yyyyMM").cast("int"))
+    # Few files per month, but more than one for a month with very many sales.
+    write_table(sales.hint("rebalance", MONTH), f"{root}/fact_sales/{LOAD}={number}", [MONTH])
     stored = read_sales(spark, root)
     if stored is None:
         touched = sales
     else:
-        # A list of calendar days, so the scan below only opens their folders.
-        days = [row[0] for row in stored.where(F.col(LOAD) == number).select(DAY).distinct().collect()]
-        dated = [day for day in days if day is not None]
-        touched = stored.where(F.col(DAY).isin(dated) | (F.col(DAY).isNull() if None in days else F.lit(False)))
+        # A list of calendar days, so the scan below only opens the folders of their months.
+        day = F.to_date("order_date")
+        days = [row[0] for row in stored.where(F.col(LOAD) == number).select(day).distinct().collect()]
+        dated = [date for date in days if date is not None]
+        in_month = F.col(MONTH).isin(sorted({date.year * 100 + date.month for date in dated})) & day.isin(dated)
+        touched = stored.where(in_month | (F.col("order_date").isNull() if None in days else F.lit(False)))
     renewed = build_sales_overview(touched).withColumn(LOAD, F.lit(number))
     store_batch(renewed, f"{root}/daily_sales", number, ["order_date"], newest_load_first())
