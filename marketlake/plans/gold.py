@@ -355,7 +355,7 @@ def build_gold(silver_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 # Jobs over a raw folder: silver is planned in the same query, never written.
 
 
-def _splittable(dimension: DataFrame) -> DataFrame:
+def splittable(dimension: DataFrame) -> DataFrame:
     """``dimension`` dealt out evenly, so that a join on its key shuffles both sides itself.
 
     The aggregation that builds a dimension leaves it partitioned by key. A
@@ -380,15 +380,15 @@ class _Silver:
 
     @property
     def dim_products(self) -> DataFrame:
-        return _splittable(silver.build_dim_products(self.raw("products"), self.raw("category_translation")))
+        return splittable(silver.build_dim_products(self.raw("products"), self.raw("category_translation")))
 
     @property
     def dim_customers(self) -> DataFrame:
-        return _splittable(silver.build_dim_customers(self.raw("customers")))
+        return splittable(silver.build_dim_customers(self.raw("customers")))
 
     @property
     def dim_sellers(self) -> DataFrame:
-        return _splittable(silver.build_dim_sellers(self.raw("sellers")))
+        return splittable(silver.build_dim_sellers(self.raw("sellers")))
 
     @property
     def fact_reviews(self) -> DataFrame:
@@ -404,19 +404,19 @@ def plan_silver(spark: SparkSession, source_dir: str) -> _Silver:
     return _Silver(spark, source_dir)
 
 
-def _gold_job(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Save a mart as Snappy Parquet in a fresh gold folder and return it as read back."""
-    from marketlake.runtime import new_run_folder
+def _gold_job(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Save a mart as Snappy Parquet in place of its last copy and return it as read back."""
+    from marketlake.runtime import table_folder
     from marketlake.sinks.parquet import write_table
 
-    path = f"{new_run_folder(spark, 'gold')}/{name}"
+    path = table_folder(spark, "gold", source_dir, name)
     write_table(df, path)
     return spark.read.parquet(path)
 
 
 def sales_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales mart from the raw tables in ``source_dir``, saved to gold."""
-    return _gold_job(spark, "sales_overview", build_sales_overview(plan_silver(spark, source_dir).fact_sales))
+    return _gold_job(spark, source_dir, "sales_overview", build_sales_overview(plan_silver(spark, source_dir).fact_sales))
 
 
 def preview(mart: DataFrame, order_column: str, n: int = 10) -> DataFrame:
@@ -432,42 +432,42 @@ def mart_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category mart from the raw tables in ``source_dir``."""
     s = plan_silver(spark, source_dir)
-    return _gold_job(spark, "product_performance", build_product_performance(s.fact_sales, s.dim_products, s.fact_reviews))
+    return _gold_job(spark, source_dir, "product_performance", build_product_performance(s.fact_sales, s.dim_products, s.fact_reviews))
 
 
 def logistics_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lane mart from the raw tables in ``source_dir``."""
     s = plan_silver(spark, source_dir)
-    return _gold_job(spark, "logistics_efficiency", build_logistics_efficiency(s.fact_sales, s.dim_customers, s.dim_sellers))
+    return _gold_job(spark, source_dir, "logistics_efficiency", build_logistics_efficiency(s.fact_sales, s.dim_customers, s.dim_sellers))
 
 
 def payment_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment mart from the raw tables in ``source_dir``."""
-    return _gold_job(spark, "payment_behavior", build_payment_behavior(plan_silver(spark, source_dir).fact_payments))
+    return _gold_job(spark, source_dir, "payment_behavior", build_payment_behavior(plan_silver(spark, source_dir).fact_payments))
 
 
 def customer_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer mart from the raw tables in ``source_dir``."""
     s = plan_silver(spark, source_dir)
-    return _gold_job(spark, "customer_segmentation", build_customer_segmentation(s.fact_sales, s.dim_customers))
+    return _gold_job(spark, source_dir, "customer_segmentation", build_customer_segmentation(s.fact_sales, s.dim_customers))
 
 
 def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seller scorecard from the raw tables in ``source_dir``."""
     s = plan_silver(spark, source_dir)
-    return _gold_job(spark, "seller_performance", build_seller_performance(s.fact_sales, s.dim_sellers, s.fact_reviews))
+    return _gold_job(spark, source_dir, "seller_performance", build_seller_performance(s.fact_sales, s.dim_sellers, s.fact_reviews))
 
 
 def regional_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Regional mart from the raw tables in ``source_dir``."""
     s = plan_silver(spark, source_dir)
-    return _gold_job(spark, "regional_sales", build_regional_sales(s.fact_sales, s.dim_customers))
+    return _gold_job(spark, source_dir, "regional_sales", build_regional_sales(s.fact_sales, s.dim_customers))
 
 
 def review_satisfaction(spark: SparkSession, source_dir: str) -> DataFrame:
     """Satisfaction mart from the raw tables in ``source_dir``."""
     s = plan_silver(spark, source_dir)
-    return _gold_job(spark, "review_satisfaction", build_review_satisfaction(s.fact_reviews, s.fact_sales))
+    return _gold_job(spark, source_dir, "review_satisfaction", build_review_satisfaction(s.fact_reviews, s.fact_sales))
 
 
 def product_performance_corrected(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -321,19 +321,23 @@ LAGS = (1, 2, 3, 4)
 
 
 def weekly_units(fact_sales: DataFrame, dim_products: DataFrame) -> DataFrame:
-    """Units per (category, week starting Monday), with zero for weeks without sales."""
+    """Units per (category, week starting Monday), with zero for weeks without sales.
+
+    A last week that the data do not cover to its Sunday is left out.
+    """
     sales = fact_sales.where(F.col("order_date").isNotNull()).join(
         dim_products.select("product_id", "category_name").where(F.col("category_name").isNotNull()), "product_id"
     )
     weekly = sales.groupBy(
         "category_name", F.to_date(F.date_trunc("week", "order_date")).alias("week")
-    ).agg(F.count(F.lit(1)).cast("double").alias("units"))
-    span = weekly.agg(F.min("week").alias("_first"), F.max("week").alias("_last"))
+    ).agg(F.count(F.lit(1)).cast("double").alias("units"), F.max(F.to_date("order_date")).alias("_day"))
+    last_whole_week = F.date_sub(F.date_trunc("week", F.date_add(F.max("_day"), 1)), 7)
+    span = weekly.agg(F.min("week").alias("_first"), F.greatest(last_whole_week, F.min("week")).alias("_last"))
     # Every category over every week of the observed span, generated per category.
     grid = attach_scalars(weekly.select("category_name").distinct(), span).select(
         "category_name", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 7 DAYS"))).alias("week")
     )
-    return grid.join(weekly, ["category_name", "week"], "left").fillna({"units": 0.0})
+    return grid.join(weekly.drop("_day"), ["category_name", "week"], "left").fillna({"units": 0.0})
 
 
 def _with_lags(series: DataFrame) -> DataFrame:

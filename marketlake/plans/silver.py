@@ -183,23 +183,23 @@ def build_silver(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def _silver_job(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    from marketlake.runtime import new_run_folder
+def _silver_job(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
+    from marketlake.runtime import table_folder
 
-    path = f"{new_run_folder(spark, 'silver')}/{name}"
+    path = table_folder(spark, "silver", source_dir, name)
     write_table(df, path)
     return spark.read.parquet(path)
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension written to silver and read back."""
-    return _silver_job(spark, "dim_customers", build_dim_customers(read_raw(spark, source_dir, "customers")))
+    return _silver_job(spark, source_dir, "dim_customers", build_dim_customers(read_raw(spark, source_dir, "customers")))
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension (NULL category when untranslated) written to silver and read back."""
     df = build_dim_products(read_raw(spark, source_dir, "products"), read_raw(spark, source_dir, "category_translation"))
-    return _silver_job(spark, "dim_products", df)
+    return _silver_job(spark, source_dir, "dim_products", df)
 
 
 def dim_products_unknown_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -213,25 +213,25 @@ def dim_products_unknown_category(spark: SparkSession, source_dir: str) -> DataF
 
 def dim_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Seller dimension written to silver and read back."""
-    return _silver_job(spark, "dim_sellers", build_dim_sellers(read_raw(spark, source_dir, "sellers")))
+    return _silver_job(spark, source_dir, "dim_sellers", build_dim_sellers(read_raw(spark, source_dir, "sellers")))
 
 
 def dim_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location dimension written to silver and read back."""
-    return _silver_job(spark, "dim_locations", build_dim_locations(read_raw(spark, source_dir, "geolocation")))
+    return _silver_job(spark, source_dir, "dim_locations", build_dim_locations(read_raw(spark, source_dir, "geolocation")))
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact written to silver and read back."""
     df = build_fact_sales(read_raw(spark, source_dir, "order_headers"), read_raw(spark, source_dir, "order_items"))
-    return _silver_job(spark, "fact_sales", df)
+    return _silver_job(spark, source_dir, "fact_sales", df)
 
 
 def fact_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments fact written to silver and read back."""
-    return _silver_job(spark, "fact_payments", build_fact_payments(read_raw(spark, source_dir, "order_payments")))
+    return _silver_job(spark, source_dir, "fact_payments", build_fact_payments(read_raw(spark, source_dir, "order_payments")))
 
 
 def fact_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews fact written to silver and read back."""
-    return _silver_job(spark, "fact_reviews", build_fact_reviews(read_raw(spark, source_dir, "order_reviews")))
+    return _silver_job(spark, source_dir, "fact_reviews", build_fact_reviews(read_raw(spark, source_dir, "order_reviews")))

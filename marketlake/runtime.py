@@ -8,6 +8,7 @@ Only a local session without that setting gets a private folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -28,6 +29,12 @@ def shared_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def table_folder(spark: SparkSession, layer: str, source_dir: str, name: str) -> str:
+    """Where table ``name`` built from ``source_dir`` is kept; the same on every run, so a new copy replaces the last."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/marketlake/{layer}/{source}/{name}"
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/marketlake/{purpose}/{uuid.uuid4().hex}"

@@ -84,6 +84,18 @@ def test_forecast_has_eight_weeks_per_category(spark, sf001):
     assert rows and all(r.n == 8 and r.lo >= 0 for r in rows)
 
 
+def test_forecast_follows_demand_and_skips_an_unfinished_week(spark):
+    # Made-up sales: 30 toys and 3 pens each week from a Monday on, and one day of the week after.
+    days = [(f"{product}", week * 7 + day) for week in range(20) for product, n in (("toy", 30), ("pen", 3)) for day in [i % 7 for i in range(n)]]
+    sales = spark.createDataFrame([*days, ("toy", 140)], "product_id string, day int").select(
+        "product_id", F.expr("CAST(date_add(DATE'2023-01-02', day) AS TIMESTAMP_NTZ)").alias("order_date")
+    )
+    products = spark.createDataFrame([("toy", "toys"), ("pen", "pens")], "product_id string, category_name string")
+    out = models.build_category_demand_forecast(sales, products).collect()
+    assert min(str(r.week) for r in out) == "2023-05-22"
+    assert all(abs(r.forecast_units - (30 if r.category_name == "toys" else 3)) < 4 for r in out)
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_segments(spark, request, folder):
     root = request.getfixturevalue(folder)

@@ -75,3 +75,31 @@ def test_mart_totals_agree(spark, sf001):
     regional = {r.customer_state: r.total_revenue for r in gold.build_regional_sales(s.fact_sales, s.dim_customers).collect()}
     assert set(by_state) == set(regional)
     assert all(abs(by_state[k] - regional[k]) < 0.01 for k in regional)
+
+
+def test_sales_of_a_hot_seller_are_split(spark):
+    """Without broadcasts, a seller with a third of all sales does not stay in one task."""
+    # Made-up sales; small thresholds stand in for large data.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    keys = spark.range(60_000).selectExpr("uuid() AS order_id", "CAST(id % 900 AS STRING) AS customer_id", "IF(id % 3 = 0, 's', CAST(id % 500 AS STRING)) AS seller_id")
+    sales = keys.selectExpr(
+        "*", "CAST(1 AS DECIMAL(18,2)) AS freight_value", "TIMESTAMP_NTZ'2023-01-01' AS order_date",
+        "TIMESTAMP_NTZ'2023-01-02' AS actual_delivery", "1 AS delivery_variance_days", "true AS is_delayed",
+    )
+    customers = keys.groupBy("customer_id").agg({"seller_id": "min"}).toDF("customer_id", "customer_state")
+    sellers = keys.groupBy("seller_id").agg({"customer_id": "min"}).toDF("seller_id", "seller_state")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        lanes = gold.build_logistics_efficiency(sales, gold.splittable(customers), gold.splittable(sellers))
+        lanes.collect()
+        assert "skew=true" in lanes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -115,3 +115,14 @@ def test_orphans_count_every_row_of_a_frequent_reference(spark):
     count = lambda referring: [tuple(r) for r in quality.build_orphan_count(referring, "seller_id", sellers, "seller_id", "r").collect()]
     assert count(rows) == [("r", 70, 20)]
     assert count(rows.limit(0)) == [("r", 0, 0)]
+
+
+def test_reconciliation_by_hand(spark):
+    # Made-up orders: a balances, b lacks a readable price (its freight counts), c has only unreadable payments (a total of 0), d has none.
+    items = spark.createDataFrame(
+        [("a", "1", "10.00", "1.00"), ("a", "1", "10.00", "1.00"), ("b", "1", "n/a", "2.00"), ("c", "1", "5.00", None), ("d", "1", "1.00", "0.00")],
+        "order_id string, order_item_id string, price string, freight_value string",
+    )
+    payments = spark.createDataFrame([("a", "11.01"), ("b", "7.00"), ("c", "n/a"), ("e", "3.00")], "order_id string, payment_value string")
+    got = {r[0]: tuple(None if v is None else float(v) for v in r[1:]) for r in quality.build_payment_reconciliation(items, payments).collect()}
+    assert got == {"b": (2.0, 7.0, 5.0), "c": (5.0, 0.0, -5.0), "d": (1.0, None, None), "e": (None, 3.0, None)}

@@ -80,3 +80,14 @@ def test_refresh_metrics_counts(spark, sf0001):
     assert rows["fact_sales"].source_table == "order_items"
     assert rows["dim_customers"].rows_written == silver.dim_customers(spark, sf0001).count()
     assert rows["fact_payments"].rows_read == read_raw(spark, sf0001, "order_payments").count()
+
+
+def test_second_run_leaves_one_copy(spark, sf0001):
+    from marketlake.runtime import table_folder
+
+    for layer, job in (("silver", silver.dim_sellers), ("gold", gold.payment_behavior)):
+        first = sorted(job(spark, sf0001).collect(), key=str)
+        files = job(spark, sf0001).inputFiles()
+        again = job(spark, sf0001)
+        assert sorted(again.collect(), key=str) == first and not set(again.inputFiles()) & set(files)
+        assert all(table_folder(spark, layer, sf0001, job.__name__) in file for file in again.inputFiles())
