@@ -168,7 +168,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], [*_DOC, "first", "last"])
 
     for anchor, rows in groupby(_rows(batches), key=itemgetter(0)):
-        group = list(rows)  # at most ``COMMON``
+        # At most ``COMMON``; a repeated row brings the same parts again, which must not count as earlier ones.
+        group = list({row[1:4]: row for row in rows}.values())
         for (*name, first, part), (start, end) in zip(group, shared_ranges(anchor, [row[4] for row in group]), strict=True):
             if end - start >= WINDOW:
                 held.append((*name, first + start, part[start:end]))
