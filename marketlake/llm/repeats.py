@@ -156,6 +156,7 @@ def shared_ranges(anchor: int, parts: list[bytes]) -> list[tuple[int, int]]:
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows ordered by anchor and age; whole anchors are gathered up to about ``SHARD_BYTES``."""
     held: list[tuple[int, int, int, int, bytes]] = []
+    held_bytes = 0
 
     def flush() -> pa.RecordBatch:
         out = []
@@ -173,9 +174,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (*name, first, part), (start, end) in zip(group, shared_ranges(anchor, [row[4] for row in group]), strict=True):
             if end - start >= WINDOW:
                 held.append((*name, first + start, part[start:end]))
-        if sum(len(row[4]) for row in held) >= SHARD_BYTES:
+                held_bytes += end - start
+        if held_bytes >= SHARD_BYTES:
             yield flush()
             held.clear()
+            held_bytes = 0
     yield flush()
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
+
 
 def suffix_array(text: Sequence[int], symbols: int) -> list[int]:
     """Start positions of all suffixes in ascending order.
@@ -22,14 +24,14 @@ def suffix_array(text: Sequence[int], symbols: int) -> list[int]:
     n = len(text)
     if n == 1:
         return [0]
-    small = bytearray(n)  # 1 for type S
-    small[n - 1] = 1
-    for i in range(n - 2, -1, -1):
-        small[i] = text[i] < text[i + 1] or (text[i] == text[i + 1] and small[i + 1])
-    chosen = [i for i in range(1, n) if small[i] and not small[i - 1]]
-    counts = [0] * symbols
-    for c in text:
-        counts[c] += 1
+    # A run of equal numbers takes the type that its end has; the closing 0 ends the last run.
+    values = np.array(text)
+    steps = np.diff(values)
+    run_ends = np.flatnonzero(steps)
+    is_small = np.append(np.repeat(steps[run_ends] > 0, np.diff(run_ends, prepend=-1)), True)
+    chosen = (np.flatnonzero(is_small[1:] & ~is_small[:-1]) + 1).tolist()
+    small = is_small.tobytes()  # 1 for type S
+    counts = np.bincount(values, minlength=symbols).tolist()
     ends = list(accumulate(counts))
 
     def induce(ordered: list[int]) -> list[int]:
