@@ -8,15 +8,16 @@ a logistic unit combines these into one probability.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 BLOCK = 8  # bytes; a chunk is two blocks
 WIDTH = 8  # numbers per byte vector
 FILTERS = 24
-BATCH_BYTES = 100_000
+BATCH_BYTES = 100_000  # whole blocks
 TRAINING_PASSES = 15_000  # texts seen in training, counting repeats: small samples are seen more often
+TRAINING_VOLUME = 120_000_000  # bytes after which no further pass begins
 
 
 class ByteNetwork:
@@ -48,24 +49,45 @@ class ByteNetwork:
         found[first[1:] - 1] = -np.inf  # chunks that would span two texts
         return np.maximum.reduceat(found, first), found, blocks
 
+    @staticmethod
+    def _parts(texts: Sequence[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
+        """(numbers of the texts, their bytes), a bounded number of bytes at a time.
+
+        Very long texts go in parts that share one block, so no chunk is missed.
+        """
+        numbers, held, held_bytes = [], [], 0
+        for number, text in enumerate(texts):
+            for at in range(0, max(1, len(text) - BLOCK), BATCH_BYTES):
+                numbers.append(number)
+                held.append(text[at : at + BATCH_BYTES + BLOCK])
+                held_bytes += len(held[-1])
+                if held_bytes >= BATCH_BYTES:
+                    yield numbers, held
+                    numbers, held, held_bytes = [], [], 0
+        if held:
+            yield numbers, held
+
     def probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
-        """Probability of label 1 for each text, taking a bounded number of bytes at a time."""
-        out, batch, held = [], [], 0
-        for i, text in enumerate(texts):
-            batch.append(text)
-            held += len(text)
-            if held >= BATCH_BYTES or i == len(texts) - 1:
-                out.append(self._combine(self._largest(batch)))
-                batch, held = [], 0
-        return np.concatenate(out) if out else np.zeros(0)
-
-    def _largest(self, texts: list[bytes]) -> np.ndarray:
-        if len(texts) == 1 and len(texts[0]) > 2 * BATCH_BYTES:
-            # A very long text goes in parts that share one block, so no chunk is missed.
-            step = BATCH_BYTES // BLOCK * BLOCK
-            parts = [texts[0][at : at + step + BLOCK] for at in range(0, len(texts[0]) - BLOCK, step)]
-            return np.max([self.pooled([part])[0] for part in parts], axis=0)
-        return self.pooled(texts)[0]
+        """Probability of label 1 for each text."""
+        largest = np.full((len(texts), FILTERS), -np.inf, np.float32)
+        for numbers, parts in self._parts(texts):
+            np.maximum.at(largest, numbers, self.pooled(parts)[0])
+        return self._combine(largest)
+
+    def _strongest(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """For each text and filter the largest response, and the two blocks that give it."""
+        largest = np.full((len(texts), FILTERS), -np.inf, np.float32)
+        chosen = np.zeros((len(texts), FILTERS, 2, BLOCK), np.uint8)
+        for numbers, parts in self._parts(texts):
+            _, found, blocks = self.pooled(parts)
+            ends = np.cumsum([max(2, -(-len(part) // BLOCK)) for part in parts]).tolist()
+            for number, start, end in zip(numbers, [0, *ends], ends, strict=False):
+                best = start + found[start : end - 1].argmax(axis=0)
+                responses = found[best, np.arange(FILTERS)]
+                better = responses > largest[number]
+                largest[number, better] = responses[better]
+                chosen[number, better] = blocks[best[better, None] + [0, 1]]
+        return largest, chosen
 
     def _combine(self, largest: np.ndarray) -> np.ndarray:
         hidden = np.tanh(largest + self.weights["shift"])
@@ -73,7 +95,7 @@ class ByteNetwork:
 
     def fit(self, texts: Sequence[bytes], labels: Sequence[int], batch: int = 32, rate: float = 0.01):
         """Adam on the logistic loss; only the chunk with a filter's largest response passes its gradient on."""
-        epochs = -(-TRAINING_PASSES // len(texts))
+        epochs = min(-(-TRAINING_PASSES // len(texts)), -(-TRAINING_VOLUME // max(1, sum(map(len, texts)))))
         truth, order = np.asarray(labels, np.float32), np.random.default_rng(1)
         moments = {k: (np.zeros_like(w), np.zeros_like(w)) for k, w in self.weights.items()}
         step = 0
@@ -89,19 +111,16 @@ class ByteNetwork:
         return self
 
     def _slopes(self, texts: list[bytes], truth: np.ndarray) -> dict[str, np.ndarray]:
-        largest, found, blocks = self.pooled(texts)
+        largest, strongest = self._strongest(texts)
         w = self.weights
         hidden = np.tanh(largest + w["shift"])
         error = ((self._combine(largest) - truth) / len(texts)).astype(np.float32)
         inner = error[:, None] * w["combine"] * (1 - hidden**2)
-        first = np.cumsum([0, *(max(2, -(-len(text) // BLOCK)) for text in texts[:-1])])
-        ends = [*first[1:], len(blocks)]
-        best = np.stack([a + found[a : b - 1].argmax(axis=0) for a, b in zip(first, ends, strict=True)])
         slopes = {"combine": hidden.T @ error, "bias": error.sum(keepdims=True), "shift": inner.sum(axis=0)}
         slopes["filters"], slopes["bytes"] = np.zeros_like(w["filters"]), np.zeros_like(w["bytes"])
         for half in (0, 1):
-            chosen = blocks[best + half]  # (texts, filters, bytes of a block)
-            vectors = w["bytes"][chosen].reshape(*best.shape, -1)
+            chosen = strongest[:, :, half]  # (texts, filters, bytes of a block)
+            vectors = w["bytes"][chosen].reshape(*largest.shape, -1)
             slopes["filters"][half] = np.einsum("tfi,tf->if", vectors, inner)
             back = (inner[..., None] * w["filters"][half].T).reshape(*chosen.shape, WIDTH)
             np.add.at(slopes["bytes"], chosen.ravel(), back.reshape(-1, WIDTH))

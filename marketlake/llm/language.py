@@ -3,21 +3,21 @@
 Each language has a probability for every piece of the vocabulary. A word can
 be cut into pieces in many ways; its probability in a language is the sum over
 all of them, computed from left to right. A text gets the language under which
-its words are likeliest together. Words are lower-cased, and words of more than
-40 characters are cut every 40.
+its words are likeliest together. Words are lower-cased runs of letters with
+their vowel signs and accents, of any length: scripts without spaces form long ones.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from marketlake.llm.quality import fold
 from marketlake.sources.raw import read_raw
 
-WORD_CHARS = 40
+WORD_CHARS = 40  # longer words are scored one by one
 UNKNOWN = 1e-7  # probability of a character that no piece covers
 FOLDS, HELD_OUT = 4, 2
 START = "▁"  # stands for the space before a word in the vocabulary
 SLICE_CHARS = 2_000_000
-WORDS_KEPT = 500_000
-_WORD = re.compile(r"[^\W\d_]+")  # runs of letters
+CHARS_KEPT = 5_000_000  # in words whose scores are remembered
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
 def default_vocabulary(name: str = "piece_bpe_32k.model") -> str:
@@ -41,10 +41,7 @@ def default_vocabulary(name: str = "piece_bpe_32k.model") -> str:
 
 def words_of(text: str | None) -> list[str]:
     """Lower-cased runs of letters, each with the mark of a word's start."""
-    found = _WORD.findall((text or "").lower())
-    if not found or len(max(found, key=len)) < WORD_CHARS:
-        return [START + word for word in found]
-    return [(START + word)[at : at + WORD_CHARS] for word in found for at in range(0, len(word) + 1, WORD_CHARS)]
+    return [START + word for word in _WORD.findall((text or "").lower())]
 
 
 @lru_cache(maxsize=2)
@@ -101,11 +98,36 @@ def piece_lookup(path: str) -> PieceLookup:
     return PieceLookup(path)
 
 
+def pieces_by_end(word: str, path: str) -> Iterator[list[tuple[int, int]]]:
+    """For each character of one word, (length, piece) of all pieces that end there."""
+    numbers, longest = piece_numbers(path), piece_lookup(path).longest
+    for end in range(1, len(word) + 1):
+        found = ((length, numbers.get(word[end - length : end])) for length in range(1, min(end, longest) + 1))
+        yield [(length, piece) for length, piece in found if piece is not None]
+
+
+def long_word_score(word: str, weights: np.ndarray, path: str) -> np.ndarray:
+    """As ``word_scores`` for one word of any length; sums are scaled on the way, as they would shrink to 0."""
+    longest = piece_lookup(path).longest
+    recent, score = deque([np.ones(weights.shape[1])], longest), np.zeros(weights.shape[1])
+    for end, pieces in enumerate(pieces_by_end(word, path), 1):
+        reached = recent[-1] * UNKNOWN
+        for length, piece in pieces:
+            reached += recent[-length] * weights[piece]
+        recent.append(reached)
+        if end % longest == 0:
+            score += np.log(reached)
+            recent = deque((earlier / reached for earlier in recent), longest)
+    return score + np.log(recent[-1])
+
+
 def word_scores(words: Sequence[str], weights: np.ndarray, path: str) -> np.ndarray:
     """Log probability of each word per language; ``weights`` holds a probability per piece and language."""
     out = np.zeros((len(words), weights.shape[1]))
     lengths = np.array([len(word) for word in words])
-    for width in np.unique(lengths).tolist():
+    for row in np.flatnonzero(lengths > WORD_CHARS).tolist():
+        out[row] = long_word_score(words[row], weights, path)
+    for width in np.unique(lengths[lengths <= WORD_CHARS]).tolist():
         rows = np.flatnonzero(lengths == width)
         reached = np.zeros((width + 1, len(rows), weights.shape[1]))
         reached[0] = 1
@@ -132,19 +154,21 @@ class LanguageModel:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}  # rows of ``scores``
+        self.known_chars = 0
         self.scores = np.empty((0, len(self.languages)))
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"known": {}, "scores": self.scores[:0].copy()}
+        return self.__dict__ | {"known": {}, "known_chars": 0, "scores": self.scores[:0].copy()}
 
     def predict(self, texts: Sequence[str | None]) -> list[tuple[str, float]]:
         """(language, probability) of each text; ``und`` and 0 for a text without letters."""
         counted = [Counter(words_of(text)) for text in texts]
-        if len(self.known) > WORDS_KEPT:
+        if self.known_chars > CHARS_KEPT:
             self._forget()
         new = list({word for words in counted for word in words} - self.known.keys())
         self.scores = np.concatenate([self.scores, word_scores(new, self.weights, self.vocabulary)])
         self.known.update(zip(new, range(len(self.known), len(self.scores)), strict=True))
+        self.known_chars += sum(map(len, new))
         out = []
         for words in counted:
             if not words or not self.languages:
@@ -177,6 +201,11 @@ def fit_languages(docs: DataFrame, vocabulary: str, text: str = "text", lang: st
                 for word in counted:
                     by_width.setdefault(len(word), []).append(word)
                 for width, group in by_width.items():
+                    if width > WORD_CHARS:
+                        for word in group:
+                            found = [piece for pieces in pieces_by_end(word, vocabulary) for _, piece in pieces]
+                            total += np.bincount(found, minlength=lookup.count) * counted[word]
+                        continue
                     times = np.array([counted[word] for word in group], float)
                     for _, _, rows, pieces in lookup.spans(group, width):
                         total += np.bincount(pieces, times[rows], minlength=lookup.count)

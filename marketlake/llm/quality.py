@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.byte_network import ByteNetwork
 from marketlake.sources.raw import read_raw
 
 TRAINING_TEXTS = 2_500
-TRAINING_BYTES = 8_000  # longest text to train on; scoring has no such limit
+TRAINING_BYTES = 8_000  # of a text on average; longer ones are drawn where shorter ones leave room
 KEEP_FROM = 0.3  # texts that score lower count as bad
 FOLDS = 5
 
@@ -23,16 +23,24 @@ def fold(key: str, folds: int) -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
-    """Train on labelled texts outside fold 0: at most ``TRAINING_TEXTS`` of up to ``TRAINING_BYTES`` bytes each.
+    """Train on labelled texts outside fold 0: at most ``TRAINING_TEXTS``, of ``TRAINING_BYTES`` bytes on average.
 
-    The sample is the same for the same rows. Rows with a null key, text or
-    label are left out. Without any labelled text every score is near 0.5.
+    Texts up to that length are drawn first, then longer ones, shortest first,
+    until the bytes are used up. The sample is the same for the same rows. Rows
+    with a null key, text or label are left out. Without any labelled text
+    every score is near 0.5.
     """
     known = labels.where(F.col("quality").isNotNull() & (fold("doc_id", FOLDS) != 0)).select("doc_id", "quality")
-    texts = docs.where(F.octet_length("text") <= TRAINING_BYTES).select("doc_id", "text")
+    texts = docs.where(F.col("text").isNotNull()).select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_draw"))
     # Twice as many labels as needed, because some belong to longer texts.
     drawn = known.orderBy(F.xxhash64("doc_id"), "quality").limit(2 * TRAINING_TEXTS)
-    sample = texts.join(F.broadcast(drawn), "doc_id").orderBy(F.xxhash64("doc_id", "text"), "quality").limit(TRAINING_TEXTS)
+    sizes = texts.select("doc_id", "_draw", F.octet_length("text").cast("long").alias("_bytes")).join(F.broadcast(drawn), "doc_id")
+    order = [F.greatest("_bytes", F.lit(TRAINING_BYTES)), F.col("_draw"), F.col("quality")]
+    # The running total is over the few drawn rows only, without their texts.
+    before = F.sum("_bytes").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    room = F.coalesce(before, F.lit(0)) < TRAINING_TEXTS * TRAINING_BYTES
+    chosen = sizes.orderBy(*order).limit(TRAINING_TEXTS).withColumn("_room", room).where("_room").select("doc_id", "_draw", "quality")
+    sample = texts.join(F.broadcast(chosen.distinct()), ["doc_id", "_draw"]).orderBy("_draw", "quality").limit(TRAINING_TEXTS)
     rows = sample.collect()
     network = ByteNetwork()
     return network.fit([r["text"].encode() for r in rows], [r["quality"] for r in rows]) if rows else network

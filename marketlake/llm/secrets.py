@@ -9,6 +9,7 @@ that carries the content. Everything runs as DataFrame and SQL expressions.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -55,6 +56,7 @@ MORE_RULES = (
 RULES = BASE_RULES + MORE_RULES
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+PIECE = 1_000  # code points
 
 
 def rules_version(rules: tuple[Rule, ...] = RULES) -> str:
@@ -62,37 +64,56 @@ def rules_version(rules: tuple[Rule, ...] = RULES) -> str:
     return hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _before_each(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, all earlier ones merged, starting from 0.
+
+    Appending copies an array, so the values are taken in blocks of the square
+    root of their count; long arrays then cost little more than their length.
+    """
+    append = lambda done, value: F.concat(done, F.array(merge(F.element_at(done, -1), value)))
+    walk = lambda block: F.aggregate(block, F.array(F.lit(0)), append)  # one entry more than the block: its total
+
+    def in_blocks(values: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(values))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(values), width), lambda at: walk(F.slice(values, at, width)))
+        return _let(blocks, joined)
+
+    def joined(blocks: Column) -> Column:
+        starts = walk(F.transform(blocks, lambda block: F.element_at(block, -1)))
+        shifted = lambda block, start: F.transform(F.slice(block, 1, F.size(block) - 1), lambda value: merge(start, value))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), shifted))
+
+    return _let(values, lambda v: F.when(F.size(v) > 0, in_blocks(v)).otherwise(F.array().cast("array<int>")))
+
+
 def _spans_of(text: Column, rule: Rule, rank: int) -> Column:
     """Places of one rule's matches, in code points, from what lies between them."""
     # A run of hex digits is only worth splitting at if it is long enough.
     pattern = f"(?<![0-9a-f])[0-9a-f]{{{rule.shortest},}}" if rule.kind == "hex" else rule.pattern
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    measured = F.regexp_extract_all(text, F.lit(pattern), F.lit(rule.group)) if rule.group else matches
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"), measured.alias("measured"))
-    walked = F.aggregate(
-        parts,
-        F.struct(F.lit(0).alias("at"), F.lit(None).cast(SPANS).alias("spans")),
-        lambda s, p: F.struct(
-            (s["at"] + F.length(p["gap"]) + F.coalesce(F.length(p["match"]), F.lit(0))).alias("at"),
-            F.when(
-                F.length(p["measured"]) >= rule.shortest,
-                F.concat(
-                    F.coalesce(s["spans"], F.array().cast(SPANS)),
-                    F.array(
-                        F.struct(
-                            (s["at"] + F.length(p["gap"])).alias("start"),
-                            F.lit(rank).alias("rank"),
-                            (s["at"] + F.length(p["gap"]) + F.length(p["match"])).alias("end"),
-                            F.lit(rule.kind).alias("kind"),
-                        )
-                    ).cast(SPANS),
-                ),
-            )
-            .otherwise(s["spans"])
-            .alias("spans"),
-        ),
-    )
-    return F.when(text.rlike(pattern), F.coalesce(walked["spans"], F.array().cast(SPANS))).otherwise(F.array().cast(SPANS))
+    lengths = lambda group: F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length)
+    gaps = F.transform(F.split(text, pattern, -1), F.length)  # one more than there are matches
+    measured = {"measured": lengths(rule.group)} if rule.group else {}
+    columns = {"gap": gaps, "match": lengths(0), **measured}
+    parts = F.filter(F.arrays_zip(*(c.alias(name) for name, c in columns.items())), lambda p: p["match"].isNotNull())
+
+    def placed(parts: Column) -> Column:
+        before = _before_each(F.transform(parts, lambda p: p["gap"] + p["match"]), lambda a, b: a + b)
+        span = lambda p, at: F.struct(
+            (at + p["gap"]).alias("start"),
+            F.lit(rank).alias("rank"),
+            (at + p["gap"] + p["match"]).alias("end"),
+            F.lit(rule.kind).alias("kind"),
+            p["measured" if rule.group else "match"].alias("measured"),
+        )
+        long_enough = F.filter(F.zip_with(parts, before, span), lambda s: s["measured"] >= rule.shortest)
+        return F.transform(long_enough, lambda s: F.struct(*(s[name].alias(name) for name in ("start", "rank", "end", "kind"))))
+
+    return F.when(text.rlike(pattern), _let(parts, placed).cast(SPANS)).otherwise(F.array().cast(SPANS))
 
 
 def find_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
@@ -145,19 +166,24 @@ def scan_texts(
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with every span, or run of overlapping spans, replaced by ``[SECRET]``."""
-    state = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    walked = F.aggregate(
-        spans,
-        state,
-        lambda s, p: F.struct(
-            F.when(p["start"] >= s["at"], F.concat(s["done"], F.substr(text, s["at"] + 1, p["start"] - s["at"]), F.lit("[SECRET]")))
-            .otherwise(s["done"])
-            .alias("done"),
-            F.greatest(s["at"], p["end"]).alias("at"),
-        ),
-    )
-    rest = F.concat(walked["done"], F.substr(text, walked["at"] + 1))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    # Finding a place in a string means walking there from its start, so places are sought in short pieces of the text.
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+
+    def cut(pieces: Column, start: Column, end: Column) -> Column:
+        """What lies from ``start`` to before ``end``; empty if that is nothing."""
+        first = lambda n: F.greatest(start - n * PIECE, F.lit(0))
+        part = lambda n: F.substr(pieces[n], first(n) + 1, F.least(end - n * PIECE, F.lit(PIECE)) - first(n))
+        numbers = F.sequence(F.floor(start / PIECE).cast("int"), F.floor((end - 1) / PIECE).cast("int"))
+        return F.when(end > start, F.array_join(F.transform(numbers, part), "")).otherwise("")
+
+    def replaced(pieces: Column) -> Column:
+        covered = _before_each(F.transform(spans, lambda s: s["end"]), F.greatest)
+        gaps = F.zip_with(spans, covered, lambda s, at: F.struct(at.alias("from"), s["start"].alias("to")))
+        apart = F.filter(gaps, lambda g: g["to"] >= g["from"])
+        kept = F.transform(apart, lambda g: F.concat(cut(pieces, g["from"], g["to"]), F.lit("[SECRET]")))
+        return F.concat(F.array_join(kept, ""), cut(pieces, F.array_max(F.transform(spans, lambda s: s["end"])), F.length(text)))
+
+    return F.when(F.size(spans) > 0, _let(pieces, replaced)).otherwise(text)
 
 
 def _listed(spans: Column) -> Column:
