@@ -7,7 +7,7 @@ word's place in the item and intersected, which leaves the few places where
 the item may lie. There its words are compared one by one for exact matches.
 Near matches forgive a word that is put in, left out or replaced: the two words
 may stand some places off, and nine in ten of the window's words must stand around
-them. The changed word may be one of the two, so a second pair is looked up as well.
+them. A window whose change hits one of its two rarest words has no near match.
 
 Only words that some window looks up are stored, so frequent words cost
 nothing unless an item has no others. All steps are DataFrame and SQL
@@ -92,7 +92,7 @@ class PhraseIndex:
         self.postings = docs.sparkSession.read.parquet(f"{folder}/postings")
 
     def _rarest(self, places: DataFrame, frequency: DataFrame) -> DataFrame:
-        """Per window its two rarest words that occur at all, or two such pairs for near matches, and their places in the item.
+        """Per window its two rarest words that occur at all, and their places in the item.
 
         A window with an absent word cannot occur; one that lacks only a few can have near matches.
         """
@@ -104,20 +104,16 @@ class PhraseIndex:
         ranked = windows.groupBy("item", "start").agg(F.array_sort(F.collect_list("w")).alias("w"))
         present = F.filter("w", lambda w: w["times"] > 0)
         needed = F.size("w") if self.slack is None else _needed(F.col("w"))
-        # A single word is looked up twice.
-        pair = lambda n: F.struct(F.get("_p", F.lit(n)).alias("a"), F.coalesce(F.get("_p", F.lit(n + 1)), F.get("_p", F.lit(n))).alias("b"))
-        pairs = F.array(pair(0)) if self.slack is None else F.array(pair(0), pair(2))
+        second = F.coalesce(F.get("_p", F.lit(1)), F.get("_p", F.lit(0)))  # a single word is looked up twice
         return (
             ranked.withColumn("_p", present)
             .where(F.size("_p") >= F.greatest(needed, F.lit(1)))
-            .select("item", F.explode(pairs).alias("_pair"))
-            .where(F.col("_pair.a").isNotNull())
             .select(
                 "item",
-                F.col("_pair.a.word").alias("word_a"),
-                F.col("_pair.a.at").alias("at_a"),
-                F.col("_pair.b.word").alias("word_b"),
-                F.col("_pair.b.at").alias("at_b"),
+                F.col("_p")[0]["word"].alias("word_a"),
+                F.col("_p")[0]["at"].alias("at_a"),
+                second["word"].alias("word_b"),
+                second["at"].alias("at_b"),
             )
             .distinct()
         )
