@@ -1,4 +1,4 @@
-"""Sales cube, seller payouts and address history against SQL, and by hand on small tables."""
+"""Sales cube, seller payouts, seller records and address history against SQL, and by hand on small tables."""
 
 from __future__ import annotations
 
@@ -8,12 +8,13 @@ import pytest
 from comparisons import assert_same_rows
 from pyspark.sql import functions as F
 
-from marketlake.plans import addresses, cube, settlement
+from marketlake.plans import addresses, cube, seller_history, settlement
 from marketlake.sources.raw import RAW_COLUMNS
 
 JOBS = {
     "sales_cube": (cube.sales_cube, cube.SALES_CUBE_SQL),
     "seller_payouts": (settlement.seller_payouts, settlement.SELLER_PAYOUTS_SQL),
+    "seller_record_at_purchase": (seller_history.seller_record_at_purchase, seller_history.SELLER_RECORD_AT_PURCHASE_SQL),
     "customer_address_history": (addresses.customer_address_history, addresses.CUSTOMER_ADDRESS_HISTORY_SQL),
 }
 
@@ -69,3 +70,19 @@ def test_returning_to_an_address_starts_a_period(spark):
         for r in addresses.build_customer_address_history(customers, headers).collect()
     )
     assert got == [("p", 1, "1", 1, 3, 2), ("p", 2, "2", 3, 4, 1), ("p", 3, "1", 4, None, 1), ("q", 1, "1", 5, None, 1)]
+
+
+def test_seller_record_counts_only_what_came_before(spark):
+    # Made-up orders of one seller: two at the same second, then one after a late delivery and a survey answer.
+    orders = [("a", "2023-01-01 10:00:00", "2023-01-05 09:00:00", "2023-01-03 00:00:00"), ("b", "2023-01-01 10:00:00", None, None)]
+    orders += [("c", "2023-01-05 09:00:00", None, None), ("d", "2023-01-05 09:00:01", None, None), ("e", "n/a", None, None)]
+    names = ["order_id", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"]
+    headers = spark.createDataFrame(orders, ", ".join(f"{n} string" for n in names))
+    headers = headers.select(*(F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS["order_headers"]))
+    items = spark.createDataFrame([(i, "s") for i in "aabcde"] + [("a", None)], "order_id string, seller_id string")
+    answers = [("a", "4", "2023-01-05 08:00:00"), ("a", "1", "2023-01-05 09:00:00"), ("a", "9", "2023-01-02 08:00:00")]
+    reviews = spark.createDataFrame(answers + answers[:1], "order_id string, review_score string, review_answer_timestamp string")
+    found = seller_history.build_seller_record_at_purchase(headers, items, reviews).drop("seller_id", "purchased_at")
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("a", 0, 0, 0, 0, None), ("b", 0, 0, 0, 0, None), ("c", 2, 0, 0, 1, 4.0), ("d", 3, 1, 1, 2, 2.5),
+    ]
