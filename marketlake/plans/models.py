@@ -406,8 +406,15 @@ SEGMENT_FEATURES = ["recency_days", "frequency", "monetary", "reviews", "mean_sc
 def build_customer_kmeans_segments(
     fact_sales: DataFrame, dim_customers: DataFrame, fact_reviews: DataFrame, k: int = SEGMENTS
 ) -> DataFrame:
-    """A behavioural segment (0..k-1) per person from recency, frequency, spend and reviews."""
-    orders = person_orders(fact_sales, dim_customers)
+    """A behavioural segment (0..k-1) per person from recency, frequency, spend and reviews.
+
+    Scaling and clustering pass over the features many times, so orders and
+    features are stored once instead of being joined anew in every pass.
+    """
+    from marketlake.runtime import shared_root
+
+    shared_root(fact_sales.sparkSession)
+    orders = person_orders(fact_sales, dim_customers).drop("late", "customer_state").checkpoint(eager=True)
     last = orders.agg((F.max("order_date") + F.expr("INTERVAL 1 DAYS")).alias("_now"))
     features = (
         attach_scalars(orders, last)
@@ -419,6 +426,7 @@ def build_customer_kmeans_segments(
         )
         .join(person_review_habits(fact_reviews, orders), "customer_unique_id", "left")
         .fillna({"reviews": 0.0, "mean_score": 3.0})
+        .checkpoint(eager=True)
     )
     pipeline = Pipeline(
         stages=[

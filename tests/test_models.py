@@ -102,3 +102,25 @@ def test_segments(spark, request, folder):
     out = models.customer_kmeans_segments(spark, root)
     assert out.select("customer_unique_id").distinct().count() == out.count()
     assert {r.segment for r in out.select("segment").distinct().collect()} <= set(range(models.SEGMENTS))
+
+
+def test_segments_read_the_sales_once(spark):
+    # Made-up sales of thirty persons; every price that is computed counts.
+    computed = spark.sparkContext.accumulator(0)
+
+    def priced(n):
+        computed.add(1)
+        return 10.0 * n
+
+    price = F.udf(priced, "double").asNondeterministic()
+    sales = spark.range(30).select(
+        F.col("id").cast("string").alias("order_id"),
+        F.col("id").cast("string").alias("customer_id"),
+        F.expr("CAST(date_add(DATE'2023-01-02', CAST(id AS INT)) AS TIMESTAMP_NTZ)").alias("order_date"),
+        price("id").alias("price"),
+        F.lit(False).alias("is_delayed"),
+    )
+    customers = sales.select("customer_id", F.col("customer_id").alias("customer_unique_id"), F.lit("SP").alias("customer_state"))
+    reviews = sales.select("order_id", F.lit(4).alias("review_score"))
+    assert models.build_customer_kmeans_segments(sales, customers, reviews).count() == 30
+    assert computed.value == 30
