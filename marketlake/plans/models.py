@@ -44,7 +44,7 @@ from marketlake.functions.geo import great_circle_km
 from marketlake.functions.parse import parse_int
 from marketlake.plans.geography import customer_places, seller_places, zip_coordinates
 from marketlake.operators.ranking import attach_scalars
-from marketlake.plans.gold import plan_silver
+from marketlake.plans.gold import plan_silver, splittable
 from marketlake.plans.reviews import WORD_SEPARATOR
 from marketlake.sources.raw import read_raw
 
@@ -84,7 +84,11 @@ LATE_NUMERIC = [
 def delivery_features(
     fact_sales: DataFrame, dim_products: DataFrame, customers: DataFrame, sellers: DataFrame, geolocation: DataFrame
 ) -> DataFrame:
-    """Delivered sales rows with the features known when the order was placed."""
+    """Delivered sales rows with the features known when the order was placed.
+
+    The rows are dealt out evenly at the end: training reads each part of them
+    many times, and those of one large seller would otherwise stay in one part.
+    """
     zips = zip_coordinates(geolocation)
     cust = customer_places(customers).select(
         "customer_id", "customer_state", F.col("customer_zip_code_prefix").alias("zip_code")
@@ -95,8 +99,8 @@ def delivery_features(
     delivered = fact_sales.where(F.col("order_date").isNotNull() & F.col("actual_delivery").isNotNull())
     rows = (
         delivered.join(dim_products.select("product_id", "category_name", "product_weight_g"), "product_id", "left")
-        .join(cust.drop("zip_code"), "customer_id", "left")
-        .join(sell.drop("zip_code"), "seller_id", "left")
+        .join(splittable(cust.drop("zip_code")), "customer_id", "left")
+        .join(splittable(sell.drop("zip_code")), "seller_id", "left")
     )
     return rows.select(
         "order_id",
@@ -112,7 +116,7 @@ def delivery_features(
         F.month("order_date").cast("double").alias("purchase_month"),
         F.weekday("order_date").cast("double").alias("purchase_weekday"),
         F.hour("order_date").cast("double").alias("purchase_hour"),
-    )
+    ).hint("rebalance")
 
 
 def late_delivery_pipeline() -> Pipeline:

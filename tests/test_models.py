@@ -124,3 +124,32 @@ def test_segments_read_the_sales_once(spark):
     reviews = sales.select("order_id", F.lit(4).alias("review_score"))
     assert models.build_customer_kmeans_segments(sales, customers, reviews).count() == 30
     assert computed.value == 30
+
+
+def test_deliveries_of_one_seller_are_spread_over_tasks(spark):
+    # Made-up sales, all of one seller.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    before = {key: spark.conf.get(key) for key in settings}
+    text = lambda names: spark.createDataFrame([("a",) * len(names.split())], ", ".join(f"{n} string" for n in names.split()))
+    sales = spark.range(40_000).selectExpr(
+        "md5(string(id)) AS order_id", "'a' AS product_id", "md5(string(-id)) AS customer_id", "'a' AS seller_id",
+        "TIMESTAMP_NTZ'2022-01-01 00:00:00' AS order_date", "TIMESTAMP_NTZ'2022-01-09 00:00:00' AS estimated_delivery",
+        "TIMESTAMP_NTZ'2022-01-08 00:00:00' AS actual_delivery", "false AS is_delayed", "id AS price", "1 AS freight_value",
+    )
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = models.delivery_features(
+            sales,
+            text("product_id category_name").withColumn("product_weight_g", F.lit(1.0)),
+            text("customer_id customer_unique_id customer_city customer_state customer_zip_code_prefix"),
+            text("seller_id seller_city seller_state seller_zip_code_prefix"),
+            text("geolocation_zip_code_prefix geolocation_lat geolocation_lng geolocation_city geolocation_state"),
+        )
+        rows = rows.checkpoint()
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 20_000
