@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.operators.dedup import keep_first
 from marketlake.operators.pairs import pairs_within_groups
 from marketlake.operators.upsert import last_snapshot, read_current, store_batch
 
@@ -54,3 +55,11 @@ def test_upsert_survives_replays_stops_and_snapshots(spark, tmp_path):
     assert _values_of(spark, path) == {None: "x", "a": "z", "b": "z", "c": None}
     with pytest.raises(ValueError, match="older than the snapshot"):
         store(0, second)
+
+
+def test_keep_first_moves_each_value_once(spark):
+    rows = spark.createDataFrame([("a", "x", 2), ("a", None, 1), (None, "y", None)], "k string, v string, n int")
+    kept = keep_first(rows, ["k"], [(F.col("n"), True)])
+    assert sorted(map(tuple, kept.collect()), key=str) == [("a", "x", 2), (None, "y", None)]
+    values = kept.select("k", "v")._jdf.queryExecution().analyzed().toString().split("min(struct(")[1].split(" AS _best")[0]
+    assert values.count(", v#") == 1
