@@ -12,7 +12,8 @@ segment. The work then shrinks in three steps:
   share 100 bytes stand side by side, and all but the earliest are repeats.
 
 Anchors of very common passages can have any number of different segments.
-They are compared by the hashes of their single windows, spread over all tasks.
+These are sorted across all tasks and cut to what neighbours share. Of equal
+remainders the first stays, and only these are compared by hashes of windows.
 """
 
 from __future__ import annotations
@@ -108,13 +109,13 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_starts(parts: list[bytes]) -> list[np.ndarray]:
     """For each part, in order of age, the places where 100 bytes begin that also begin earlier in these parts."""
-    joined = b"\0".join(parts)  # shifted below: 1 parts the texts, 0 ends them
-    text = (np.frombuffer(joined, np.uint8).astype(np.int64) + 2).tolist() + [0]
+    joined = b"\0".join([*parts, b""])
+    text = np.frombuffer(joined, np.uint8).astype(np.int64) + 2
     bounds = np.cumsum([0, *(len(part) + 1 for part in parts)])
-    for end in bounds[1:-1].tolist():
-        text[end - 1] = 1
+    text[bounds[1:] - 1] = 1  # parts the texts
+    text[-1] = 0  # ends them
     order = np.array(suffix_array(text, 258))
-    shared = np.array(common_prefixes(text, order.tolist()))
+    shared = common_prefixes(text, order)
     group = np.cumsum(shared[order] < WINDOW)
     earliest = np.full(group[-1] + 1, len(text))
     np.minimum.at(earliest, group, order)
@@ -125,29 +126,36 @@ def repeated_starts(parts: list[bytes]) -> list[np.ndarray]:
     return [repeats[a:b] - start for start, a, b in zip(bounds, *(np.searchsorted(repeats, x) for x in (bounds[:-1], bounds[1:])), strict=False)]
 
 
+def _shared(one: bytes, other: bytes) -> int:
+    """Length of the longest common prefix."""
+    n = min(len(one), len(other))
+    differing = int.from_bytes(one[:n], "big") ^ int.from_bytes(other[:n], "big")
+    return n - (differing.bit_length() + 7) // 8
+
+
 def _longest_shared(strings: list[bytes]) -> list[int]:
     """For each string the longest prefix that it shares with another one; sorted neighbours share most."""
     order = sorted(range(len(strings)), key=strings.__getitem__)
     longest = [0] * len(strings)
     for i, j in pairwise(order):
-        n = min(len(strings[i]), len(strings[j]))
-        differing = int.from_bytes(strings[i][:n], "big") ^ int.from_bytes(strings[j][:n], "big")
-        shared = n - (differing.bit_length() + 7) // 8
+        shared = _shared(strings[i], strings[j])
         longest[i], longest[j] = max(longest[i], shared), max(longest[j], shared)
     return longest
 
 
+def _anchor_place(anchor: int, part: bytes) -> int:
+    """Where a segment has its anchor: the last window's leftmost place with this hash."""
+    found = np.flatnonzero(_anchor_hashes(part).view(np.int64) == anchor)
+    return int(found[np.searchsorted(found, len(part) - WINDOW)])
+
+
 def shared_ranges(anchor: int, parts: list[bytes]) -> list[tuple[int, int]]:
     """For each part the range that can hold windows in common with another part of the anchor.
 
     A common window reaches no further to either side of the anchor than the
     longest agreement there, so most parts shrink and many have no room left.
     """
-    places = []
-    for part in parts:
-        # The last window's leftmost place with this hash is the anchor's.
-        found = np.flatnonzero(_anchor_hashes(part).view(np.int64) == anchor)
-        places.append(int(found[np.searchsorted(found, len(part) - WINDOW)]))
+    places = [_anchor_place(anchor, part) for part in parts]
     left = _longest_shared([part[:place][::-1] for part, place in zip(parts, places, strict=True)])
     right = _longest_shared([part[place + ANCHOR :] for part, place in zip(parts, places, strict=True)])
     return [(place - a, place + ANCHOR + b) for place, a, b in zip(places, left, right, strict=True)]
@@ -182,14 +190,69 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
+def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments taken apart at their anchor: the bytes before it, read backwards, and those from it on."""
+    for batch in batches:
+        anchor, doc_id, version, first, part = batch.columns
+        parts = part.to_pylist()
+        places = [_anchor_place(a, p) for a, p in zip(anchor.to_pylist(), parts, strict=True)]
+        before = pa.array([p[:at][::-1] for p, at in zip(parts, places, strict=True)], pa.binary())
+        after = pa.array([p[at:] for p, at in zip(parts, places, strict=True)], pa.binary())
+        at = pa.array(np.asarray(first) + np.array(places, np.int32), pa.int32())
+        yield pa.RecordBatch.from_arrays([anchor, doc_id, version, at, before, after], ["anchor", *_DOC, "at", "before", "after"])
+
+
+def _trimmed(sides: DataFrame, side: str) -> DataFrame:
+    """``side`` cut to what it shares with another segment of its anchor.
+
+    Sorted neighbours share most. The ends of a batch don't see one of theirs and stay whole.
+    """
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchors, strings = batch.column("anchor").to_pylist(), batch.column(side).to_pylist()
+            pairs = pairwise(zip(anchors, strings, strict=True))
+            shared = [_shared(x, y) if a == b else 0 for (a, x), (b, y) in pairs]
+            whole = max(map(len, strings), default=0)
+            kept = [s[: max(n)] for s, n in zip(strings, pairwise([whole, *shared, whole]), strict=True)] if strings else []
+            yield batch.set_column(batch.schema.get_field_index(side), side, pa.array(kept, pa.binary()))
+
+    return sides.repartitionByRange("anchor", side).sortWithinPartitions("anchor", side).mapInArrow(trim, sides.schema)
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, doc_id, version, first, part in _rows(batches):
+    for doc_id, version, first, part in _rows(batches):
         n = len(part) - WINDOW + 1
         digests = [xxhash.xxh128_digest(part[at : at + WINDOW]) for at in range(n)]
         columns = [pa.array(digests), np.full(n, doc_id), np.full(n, version, np.int32), np.arange(first, first + n, dtype=np.int32)]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["window", *_DOC, "first"])
 
 
+def _common_repeats(segments: DataFrame, folder: str) -> DataFrame:
+    """Repeats among segments of very common anchors, however many an anchor has.
+
+    Each segment shrinks to what it can have in common with another one. Of
+    equal remainders only the first is left to compare window by window.
+    """
+    sides = segments.mapInArrow(_sides, "anchor long, doc_id long, version int, at int, before binary, after binary")
+    left, right = F.octet_length("before"), F.octet_length("after")
+    shared = _trimmed(_trimmed(sides, "after"), "before").where(left + right >= WINDOW)
+    first = F.col("at") - left
+    shared.select(*_DOC, first.alias("first"), (first + left + right - WINDOW).alias("last"), "before", "after").write.parquet(f"{folder}/common")
+    stored = segments.sparkSession.read.parquet(f"{folder}/common")
+    start = F.struct(*_DOC, "first")
+    firsts = stored.groupBy("before", "after").agg(F.min(start).alias("_first"))
+    copies = stored.join(firsts, ["before", "after"]).where(start > F.col("_first")).select(*_DOC, "first", "last")
+    # Bytes can only be reversed as text of one character each.
+    backwards = F.encode(F.reverse(F.decode("before", "ISO-8859-1")), "ISO-8859-1")
+    windows = firsts.select("_first.*", F.concat(backwards, "after").alias("part")).mapInArrow(
+        _windows, "window binary, doc_id long, version int, first int"
+    )
+    earliest = windows.groupBy("window").agg(F.min(start).alias("_first"))
+    hashed = windows.join(earliest, "window").where(start > F.col("_first")).select(*_DOC, "first", F.col("first").alias("last"))
+    return copies.union(hashed)
+
+
 def find_repeats(texts: DataFrame, folder: str) -> DataFrame:
     """(doc_id, version, first, last): windows from ``first`` to ``last`` that also start earlier in the corpus."""
     spark = texts.sparkSession
@@ -217,11 +280,7 @@ def find_repeats(texts: DataFrame, folder: str) -> DataFrame:
     stored = spark.read.parquet(f"{folder}/parts")
     rare = stored.where(F.col("_n") <= COMMON).drop("_n").repartition("anchor").sortWithinPartitions("anchor")
     compared = rare.mapInArrow(_compare, "doc_id long, version int, first int, last int")
-    common = stored.where(F.col("_n") > COMMON).drop("_n").mapInArrow(_windows, "window binary, doc_id long, version int, first int")
-    start = F.struct(*_DOC, "first")
-    earliest = common.groupBy("window").agg(F.min(start).alias("_first"))
-    hashed = common.join(earliest, "window").where(start > F.col("_first")).select(*_DOC, "first", F.col("first").alias("last"))
-    return copies.union(compared).union(hashed)
+    return copies.union(compared).union(_common_repeats(stored.where(F.col("_n") > COMMON).drop("_n"), folder))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,88 +1,66 @@
-"""Suffix arrays by induced sorting, and permuted longest common prefixes.
+"""Suffix arrays by prefix doubling, and longest common prefixes.
 
-A suffix is of type S if it is smaller than the one that starts after it, else
-of type L. Sorting only the S suffixes that follow an L suffix fixes the order
-of all others: a pass from the left places every L suffix, one from the right
-every S suffix. The chosen suffixes are sorted the same way, by their
-substrings first and, where these repeat, by recursion on their ranks. The
-work is linear in the length of the text.
+Suffixes are first ranked by as many numbers as fit into 64 bits. If they are
+ranked by k numbers, then their own rank and that of the suffix k places on
+rank them by 2k. Each round sorts only suffixes that still share their rank,
+so the work ends soon after the longest repeat is covered.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 import numpy as np
 
 
+def _packed(text: np.ndarray, bits: int) -> tuple[np.ndarray, int]:
+    """For each place the numbers from there on in one integer, the first one highest, and how many it holds."""
+    packed, width = text.astype(np.int64), 1
+    while (width + 1) * bits < 64:
+        packed <<= bits
+        packed[:-width] |= text[width:]
+        width += 1
+    return packed, width
+
+
 def suffix_array(text: Sequence[int], symbols: int) -> list[int]:
     """Start positions of all suffixes in ascending order.
 
     ``text`` holds numbers below ``symbols`` and ends with a 0 that occurs nowhere else.
     """
-    n = len(text)
-    if n == 1:
-        return [0]
-    # A run of equal numbers takes the type that its end has; the closing 0 ends the last run.
-    values = np.array(text)
-    steps = np.diff(values)
-    run_ends = np.flatnonzero(steps)
-    is_small = np.append(np.repeat(steps[run_ends] > 0, np.diff(run_ends, prepend=-1)), True)
-    chosen = (np.flatnonzero(is_small[1:] & ~is_small[:-1]) + 1).tolist()
-    small = is_small.tobytes()  # 1 for type S
-    counts = np.bincount(values, minlength=symbols).tolist()
-    ends = list(accumulate(counts))
-
-    def induce(ordered: list[int]) -> list[int]:
-        found = [-1] * n
-        tail = ends.copy()
-        for i in reversed(ordered):
-            tail[text[i]] -= 1
-            found[tail[text[i]]] = i
-        head = [end - count for end, count in zip(ends, counts, strict=True)]
-        for i in found:  # grows ahead of this loop
-            if i > 0 and not small[i - 1]:
-                c = text[i - 1]
-                found[head[c]] = i - 1
-                head[c] += 1
-        tail = ends.copy()
-        for at in range(n - 1, -1, -1):
-            i = found[at]
-            if i > 0 and small[i - 1]:
-                c = text[i - 1]
-                tail[c] -= 1
-                found[tail[c]] = i - 1
-        return found
-
-    # Name the chosen substrings by their rank; equal neighbours share a name.
-    following = dict(zip(chosen, [*chosen[1:], n - 1], strict=True))
-    names, name, last = {}, -1, None
-    for i in induce(chosen):
-        if i in following:
-            part = text[i : following[i] + 1]
-            if part != last:
-                name, last = name + 1, part
-            names[i] = name
-    if name + 1 == len(chosen):
-        ordered = sorted(chosen, key=names.__getitem__)
-    else:
-        ordered = [chosen[i] for i in suffix_array([names[i] for i in chosen], name + 1)]
-    return induce(ordered)
+    keys, width = _packed(np.asarray(text), symbols.bit_length())
+    n = len(keys)
+    rank = np.zeros(n, np.int64)  # the first place in the order that a suffix can have
+    tied = np.arange(n)
+    while len(tied):
+        order = np.argsort(keys)
+        tied, keys = tied[order], keys[order]
+        place, group = np.arange(len(tied)), rank[tied]
+        opens, differs = np.diff(group, prepend=-1) != 0, np.diff(keys, prepend=-1) != 0
+        rank[tied] = group + np.maximum.accumulate(place * differs) - np.maximum.accumulate(place * opens)
+        tied = tied[~(differs & np.append(differs[1:], True))]
+        # A suffix of up to ``width`` numbers holds the closing 0, so it is tied with none.
+        keys = rank[tied] * n + rank[tied + width]
+        width *= 2
+    suffixes = np.empty(n, np.int64)
+    suffixes[rank] = np.arange(n)
+    return suffixes.tolist()
 
 
-def common_prefixes(text: Sequence[int], suffixes: Sequence[int]) -> list[int]:
+def common_prefixes(text: Sequence[int], suffixes: Sequence[int]) -> np.ndarray:
     """For each position of the text, how much its suffix shares with the one before it in the suffix array."""
-    before = [-1] * len(text)
-    for a, b in zip(suffixes, suffixes[1:], strict=False):
-        before[b] = a
-    shared, length = [0] * len(text), 0
-    for i, j in enumerate(before):
-        if j < 0:
-            length = 0
-            continue
-        while text[i + length] == text[j + length]:  # the closing 0 differs from all else
-            length += 1
-        shared[i] = length
-        length = max(0, length - 1)
+    text, suffixes = np.asarray(text), np.asarray(suffixes)
+    bits = int(text.max()).bit_length() or 1
+    packed, width = _packed(text, bits)
+    before, after = suffixes[:-1], suffixes[1:]
+    length = np.zeros(len(after), np.int64)
+    alike = np.arange(len(after))
+    while len(alike):
+        alike = alike[packed[before[alike] + length[alike]] == packed[after[alike] + length[alike]]]
+        length[alike] += width
+    differing = packed[before + length] ^ packed[after + length]
+    for held in range(1, width):
+        length += differing < 1 << bits * (width - held)
+    shared = np.zeros(len(text), np.int64)
+    shared[after] = length
     return shared
